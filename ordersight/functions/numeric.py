@@ -10,10 +10,9 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    # (a - a mod b) is an exact multiple of b, so the division below is exact for
-    # operands under 2**53 and the cast cannot truncate a rounding error.
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+def _int_div(a: Column, b: Column) -> Column:
+    """Integral division of bigints (Spark's ``div``): exact over the whole 64-bit range."""
+    return F.call_function("div", a, b)
 
 
 def round_ratio(numerator, denominator, digits: int = 0) -> Column:
@@ -27,8 +26,8 @@ def round_ratio(numerator, denominator, digits: int = 0) -> Column:
     num = _col(numerator).cast("bigint")
     den = _col(denominator).cast("bigint")
     scale = 10 ** digits
-    magnitude = _floor_div(F.abs(num) * (2 * scale) + den, den * 2)
-    value = (F.signum(num) * magnitude).cast("double") / F.lit(float(scale))
+    magnitude = _int_div(F.abs(num) * (2 * scale) + den, den * 2)
+    value = F.when(num < 0, -magnitude).otherwise(magnitude).cast("double") / F.lit(float(scale))
     return F.when(den > 0, value)
 
 

@@ -88,14 +88,11 @@ def lines_of_delivered(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     return lines.join(delivered_order_ids(runner_orders), "order_id", "left_semi")
 
 
-def per_order(lines: DataFrame) -> DataFrame:
-    """One row per order: its customer, order time and line count.
+def line_groups(lines: DataFrame) -> DataFrame:
+    """Lines folded per (order, customer, order time), with ``lines``: how many.
 
-    All lines of an order share customer and order time. Partial aggregation folds a
-    large order's lines before the shuffle.
+    Normally an order's lines share customer and order time, so this is one row per
+    order; if they disagree each variant keeps its own count, so line-level measures
+    stay exact. Partial aggregation folds a large order's lines before the shuffle.
     """
-    return lines.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_time").alias("order_time"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    return lines.groupBy("order_id", "customer_id", "order_time").agg(F.count(F.lit(1)).alias("lines"))

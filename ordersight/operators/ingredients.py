@@ -25,27 +25,40 @@ def with_line_items(lines: DataFrame, recipes: DataFrame, known: Column) -> Data
     """Adds ``items``: ``array<struct<topping_id, quantity>>`` of what the line carries.
 
     ``known`` is a ``map<topping_id, topping_name>`` column; ids that are not keys of it
-    are dropped. ``recipes`` should be a broadcast-size lookup.
+    are dropped. ``recipes`` should be a broadcast-size lookup. The carried ids are
+    materialised in their own column first so the per-id counts reuse them instead of
+    re-parsing the text for every id.
     """
     joined = lines.join(recipe_ids(recipes), "pizza_id", "left").withColumn("_known", known)
     recipe = F.coalesce(F.col("recipe_ids"), F.array().cast("array<bigint>"))
     kept = F.array_except(recipe, id_list("exclusions"))
     carried = F.filter(F.concat(kept, id_list("extras")), lambda i: F.map_contains_key(F.col("_known"), i))
+    with_carried = joined.withColumn("_carried", carried).drop("recipe_ids")
     items = F.transform(
-        F.array_distinct(carried),
+        F.array_distinct(F.col("_carried")),
         lambda i: F.struct(
             i.alias("topping_id"),
-            F.size(F.filter(carried, lambda j: j == i)).cast("bigint").alias("quantity"),
+            F.size(F.filter(F.col("_carried"), lambda j: j == i)).cast("bigint").alias("quantity"),
         ),
     )
-    return joined.withColumn("items", items).drop("recipe_ids")
+    return with_carried.withColumn("items", items).drop("_carried")
+
+
+def explode_items(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per element of ``items`` with ``keep`` columns, as column ``_item``.
+
+    ``explode_outer`` plus a NULL filter: a plain ``explode`` makes the optimizer push a
+    non-empty test on ``items`` below the projection that builds it, evaluating the
+    whole array expression twice.
+    """
+    return df.select(*keep, F.explode_outer("items").alias("_item")).where(F.col("_item").isNotNull())
 
 
 def named_items(items: Column, known: Column) -> Column:
     """``array<struct<name, quantity>>`` from ``items`` and a ``map<id, name>`` column."""
     return F.transform(
         items,
-        lambda s: F.struct(F.element_at(known, s["topping_id"]).alias("name"), s["quantity"].alias("quantity")),
+        lambda s: F.struct(F.try_element_at(known, s["topping_id"]).alias("name"), s["quantity"].alias("quantity")),
     )
 
 

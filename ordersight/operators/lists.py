@@ -60,3 +60,19 @@ def sorted_quantity_list(items: Column, sep: str = ", ") -> Column:
     )
     labels = F.transform(F.array_sort(keyed), lambda s: quantity_label(s["name"], s["quantity"]))
     return F.array_join(labels, sep)
+
+
+def explode_both_lists(df: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    """:func:`explode_tokens` over exclusions and extras at once, with ``kind``.
+
+    ``kind`` is 'exclusion' or 'extra'. Both lists come from one scan of ``df``: each
+    row is first split into its two (kind, text) pairs.
+    """
+    pairs = F.explode(
+        F.array(
+            F.struct(F.lit("exclusion").alias("kind"), F.col("exclusions").alias("text")),
+            F.struct(F.lit("extra").alias("kind"), F.col("extras").alias("text")),
+        )
+    )
+    by_kind = df.select(*keep, pairs.alias("_pair")).select(*keep, "_pair.kind", "_pair.text")
+    return explode_tokens(by_kind, "text", [*keep, "kind"], keep_empty=keep_empty)

@@ -20,9 +20,9 @@ from ordersight.operators.periods import count_by_period
 from ordersight.operators.ranking import keep_max
 from ordersight.sources.tables import Tables
 
-# Relative standard deviation asked of the distinct-order estimate; a 2% bound on the
-# error is then four standard deviations away.
-APPROX_RSD = 0.005
+# log2 of the HLL sketch's bucket count: 2**16 buckets give a relative standard error
+# near 0.4%, so a 2% error bound is about five standard errors away.
+SKETCH_LG_K = 16
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -35,9 +35,19 @@ def unique_orders(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_distinct("order_id").alias("total_unique_orders"))
 
 
-def unique_orders_approx(lines: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct order ids: one pass, fixed-size partial sketches."""
-    return lines.agg(F.approx_count_distinct("order_id", rsd).cast("bigint").alias("total_unique_orders"))
+def unique_orders_approx(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct order ids.
+
+    One pass; every task builds a fixed-size sketch (a few tens of KB) and only the
+    sketches are merged, however many rows or repeated ids there are. Sketches from
+    ``hll_sketch_agg`` can also be stored per day and merged later with
+    ``hll_union_agg`` for any date range.
+    """
+    return lines.agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)), F.lit(0))
+        .cast("bigint")
+        .alias("total_unique_orders")
+    )
 
 
 def deliveries_per_runner(runner_orders: DataFrame) -> DataFrame:

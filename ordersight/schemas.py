@@ -29,11 +29,11 @@ RAW_SCHEMAS: dict[str, str] = {
     "rating_submissions": "order_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ",
 }
 
-# The loyalty load stores ids and prices as 32-bit integers.
-LOYALTY_STORED_SCHEMAS: dict[str, str] = {
-    "purchases": "customer_id STRING, order_date DATE, product_id INT",
-    "menu": "product_id INT, product_name STRING, price INT",
-    "members": "customer_id STRING, join_date DATE",
+# Column types the loyalty load stores: ids and prices as 32-bit integers.
+LOYALTY_STORED_COLUMNS: dict[str, list[tuple[str, str]]] = {
+    "purchases": [("customer_id", "string"), ("order_date", "date"), ("product_id", "int")],
+    "menu": [("product_id", "int"), ("product_name", "string"), ("price", "int")],
+    "members": [("customer_id", "string"), ("join_date", "date")],
 }
 
 LOYALTY_TABLES = ("purchases", "menu", "members")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions import id_list
+from ordersight.functions import holds_value, id_list
 from ordersight.operators.lists import explode_tokens
 
 
@@ -21,27 +21,59 @@ def recipe_ids(recipes: DataFrame) -> DataFrame:
     return recipes.select("pizza_id", F.array_distinct(id_list("toppings")).alias("recipe_ids"))
 
 
+def _quantities(ids: Column) -> Column:
+    """``array<struct<topping_id, quantity>>``: each distinct id with its count in ``ids``."""
+    return F.transform(
+        F.array_distinct(ids),
+        lambda i: F.struct(
+            i.alias("topping_id"),
+            F.size(F.filter(ids, lambda j: j == i)).cast("bigint").alias("quantity"),
+        ),
+    )
+
+
+def recipe_items(recipes: DataFrame, known: Column) -> DataFrame:
+    """Per pizza: known recipe ids (``recipe_ids``), and as ``recipe_items`` with quantity 1.
+
+    Worked out once on the small recipe table, so a line without changes only looks
+    its recipe up.
+    """
+    return (
+        recipe_ids(recipes)
+        .withColumn("_known", known)
+        .select(
+            "pizza_id",
+            F.filter("recipe_ids", lambda i: F.map_contains_key(F.col("_known"), i)).alias("recipe_ids"),
+        )
+        .select(
+            "pizza_id",
+            "recipe_ids",
+            F.transform("recipe_ids", lambda i: F.struct(i.alias("topping_id"), F.lit(1).cast("bigint").alias("quantity"))).alias("recipe_items"),
+        )
+    )
+
+
 def with_line_items(lines: DataFrame, recipes: DataFrame, known: Column) -> DataFrame:
     """Adds ``items``: ``array<struct<topping_id, quantity>>`` of what the line carries.
 
     ``known`` is a ``map<topping_id, topping_name>`` column; ids that are not keys of it
-    are dropped. ``recipes`` should be a broadcast-size lookup. The carried ids are
-    materialised in their own column first so the per-id counts reuse them instead of
-    re-parsing the text for every id.
+    are dropped. ``recipes`` should be a broadcast-size lookup. Also adds ``_changed``
+    (the line has exclusion or extra text) and ``_known`` for callers; a line without
+    changes takes its recipe's precomputed items, so only changed lines run lambdas.
     """
-    joined = lines.join(recipe_ids(recipes), "pizza_id", "left").withColumn("_known", known)
-    recipe = F.coalesce(F.col("recipe_ids"), F.array().cast("array<bigint>"))
-    kept = F.array_except(recipe, id_list("exclusions"))
-    carried = F.filter(F.concat(kept, id_list("extras")), lambda i: F.map_contains_key(F.col("_known"), i))
-    with_carried = joined.withColumn("_carried", carried).drop("recipe_ids")
-    items = F.transform(
-        F.array_distinct(F.col("_carried")),
-        lambda i: F.struct(
-            i.alias("topping_id"),
-            F.size(F.filter(F.col("_carried"), lambda j: j == i)).cast("bigint").alias("quantity"),
-        ),
+    joined = lines.join(recipe_items(recipes, known), "pizza_id", "left").withColumn("_known", known)
+    empty_ids = F.array().cast("array<bigint>")
+    recipe = F.coalesce(F.col("recipe_ids"), empty_ids)
+    changed = holds_value("exclusions") | holds_value("extras")
+    carried = F.concat(F.array_except(recipe, id_list("exclusions")), id_list("extras", F.col("_known")))
+    with_carried = joined.withColumn("_changed", changed).withColumn(
+        "_carried", F.when(F.col("_changed"), carried)
+    )
+    no_items = F.array().cast("array<struct<topping_id:bigint,quantity:bigint>>")
+    items = F.when(F.col("_changed"), _quantities(F.col("_carried"))).otherwise(
+        F.coalesce(F.col("recipe_items"), no_items)
     )
-    return with_carried.withColumn("items", items).drop("_carried")
+    return with_carried.withColumn("items", items).drop("_carried", "recipe_ids", "recipe_items")
 
 
 def explode_items(df: DataFrame, keep: list[str]) -> DataFrame:

@@ -19,9 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.functions import id_list
+from ordersight.functions import holds_value, id_list
 from ordersight.operators.cleaning import clean_order_lines, lines_of_delivered
-from ordersight.operators.ingredients import explode_items, named_items, pair_ingredients, with_line_items
+from ordersight.operators.ingredients import (
+    explode_items,
+    named_items,
+    pair_ingredients,
+    recipe_items,
+    with_line_items,
+)
 from ordersight.operators.lists import (
     explode_both_lists,
     explode_tokens,
@@ -85,9 +91,10 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
     known = topping_names(toppings)
 
     def names_of(column: str):
-        return sorted_distinct_names(
+        named = sorted_distinct_names(
             F.transform(id_list(column, F.col("_known")), lambda i: F.try_element_at(F.col("_known"), i))
         )
+        return F.when(holds_value(column), named).otherwise(F.array().cast("array<string>"))
 
     def part(prefix: str, listed):
         return F.when(F.size(listed) > 0, F.concat(F.lit(prefix), F.array_join(listed, ", "))).otherwise(F.lit(""))
@@ -115,12 +122,25 @@ def line_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
 
 def ingredient_lists_per_line(lines: DataFrame, recipes: DataFrame, names: DataFrame,
                               toppings: DataFrame) -> DataFrame:
-    """Per line: ``Name: 2xBacon, Beef, ...`` with quantities; NULL when the pizza has no name."""
+    """Per line: ``Name: 2xBacon, Beef, ...`` with quantities; NULL when the pizza has no name.
+
+    A line without changes takes its recipe's list, spelled once per recipe on the
+    small recipe table.
+    """
     known = topping_names(toppings)
+    recipe_lists = (
+        recipe_items(recipes, known)
+        .withColumn("_known", known)
+        .select("pizza_id", sorted_quantity_list(named_items(F.col("recipe_items"), F.col("_known"))).alias("_plain"))
+    )
     items = with_line_items(lines.where(F.col("pizza_id").isNotNull()), recipes, known)
-    listed = sorted_quantity_list(named_items(F.col("items"), F.col("_known")))
-    return items.join(names, "pizza_id", "left").select(
-        "order_id", "pizza_id", F.concat(F.col("pizza_name"), F.lit(": "), listed).alias("ingredient")
+    listed = F.when(
+        F.col("_changed"), sorted_quantity_list(named_items(F.col("items"), F.col("_known")))
+    ).otherwise(F.coalesce(F.col("_plain"), F.lit("")))
+    return (
+        items.join(names, "pizza_id", "left")
+        .join(recipe_lists, "pizza_id", "left")
+        .select("order_id", "pizza_id", F.concat(F.col("pizza_name"), F.lit(": "), listed).alias("ingredient"))
     )
 
 
@@ -229,17 +249,17 @@ def top_exclusions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return line_labels(t.customer_orders, t.pizza_names, t.pizza_toppings)
+    return line_labels(t.spread("customer_orders"), t.pizza_names, t.pizza_toppings)
 
 
 def line_ingredients_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return line_ingredients(t.customer_orders, t.pizza_recipes, t.pizza_toppings)
+    return line_ingredients(t.spread("customer_orders"), t.pizza_recipes, t.pizza_toppings)
 
 
 def ingredient_lists_per_line_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return ingredient_lists_per_line(t.customer_orders, t.pizza_recipes, t.pizza_names, t.pizza_toppings)
+    return ingredient_lists_per_line(t.spread("customer_orders"), t.pizza_recipes, t.pizza_names, t.pizza_toppings)
 
 
 def ingredient_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,7 +279,7 @@ def ingredient_usage_per_line_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def topping_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return topping_tokens(t.customer_orders, t.pizza_toppings)
+    return topping_tokens(t.spread("customer_orders"), t.pizza_toppings)
 
 
 def order_lines_bad_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,5 +291,5 @@ def order_lines_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the cleaned order lines and return them as stored."""
     t = Tables(spark, base_dir)
     path = output_dir(spark, "order_lines_clean", base_dir)
-    replace_table(order_lines_clean(t.customer_orders, t.pizza_toppings), path)
+    replace_table(order_lines_clean(t.spread("customer_orders"), t.pizza_toppings), path)
     return read_stored(spark, path)

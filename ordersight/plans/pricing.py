@@ -156,16 +156,16 @@ def revenue_with_extras_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extra_charges_listed_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extra_charges_listed(Tables(spark, base_dir).customer_orders)
+    return extra_charges_listed(Tables(spark, base_dir).spread("customer_orders"))
 
 
 def extra_charges_any_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extra_charges_any(Tables(spark, base_dir).customer_orders)
+    return extra_charges_any(Tables(spark, base_dir).spread("customer_orders"))
 
 
 def line_prices_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return line_prices(t.customer_orders, t.pizza_prices, t.pizza_toppings)
+    return line_prices(t.spread("customer_orders"), t.pizza_prices, t.pizza_toppings)
 
 
 def net_profit_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,11 +70,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, cache_key
     return F.broadcast(df) if fits_broadcast(df, max_rows, cache_key) else df
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the cluster when it arrives in too few partitions.
+
+    A table stored as a few large row groups scans as a few tasks; per-row text work on
+    it would then use a few cores. When the scan has fewer partitions than the
+    cluster's default parallelism, the rows are spread evenly first. A large input
+    already has more partitions than cores and is returned untouched, with no shuffle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 class Tables:
     """The raw tables under one base folder.
 
     ``get(name)`` reads a table; lookups (menu and the pizza tables) come back marked
-    for broadcast after a bounded size check.
+    for broadcast after a bounded size check. ``spread(name)`` is for jobs whose cost is
+    per-row text parsing (see :func:`spread_thin_input`).
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -87,6 +102,10 @@ class Tables:
             return broadcast_if_small(df, cache_key=table_path(self.base_dir, name))
         return df
 
+    def spread(self, name: str) -> DataFrame:
+        """A fact table for per-row text work, spread over the cluster if it scans thin."""
+        return spread_thin_input(self.get(name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
             return self.get(name)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions import holds_value, id_list
-from ordersight.operators.lists import explode_tokens
+from ordersight.operators.lists import explode_both_lists, sorted_quantity_list
 
 
 def recipe_ids(recipes: DataFrame) -> DataFrame:
@@ -53,6 +53,15 @@ def recipe_items(recipes: DataFrame, known: Column) -> DataFrame:
     )
 
 
+def recipe_labels(recipes: DataFrame, known: Column) -> DataFrame:
+    """Per pizza: ``_plain``, its unchanged recipe spelled as a sorted name list."""
+    return (
+        recipe_items(recipes, known)
+        .withColumn("_known", known)
+        .select("pizza_id", sorted_quantity_list(named_items(F.col("recipe_items"), F.col("_known"))).alias("_plain"))
+    )
+
+
 def with_line_items(lines: DataFrame, recipes: DataFrame, known: Column) -> DataFrame:
     """Adds ``items``: ``array<struct<topping_id, quantity>>`` of what the line carries.
 
@@ -94,41 +103,60 @@ def named_items(items: Column, known: Column) -> Column:
     )
 
 
-def pair_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Per distinct (order_id, pizza_id): ``topping_id`` and ``quantity`` >= 1.
+def pair_items(lines: DataFrame, recipes: DataFrame, known: Column) -> DataFrame:
+    """Per distinct (order_id, pizza_id) of lines with a pizza: ``items``, as in
+    :func:`with_line_items`, for the pair's one shared recipe copy.
 
-    Built from aggregates so that no (order, pizza) group is ever gathered into one
-    list: exclusions and extras are exploded and reduced with partial aggregation,
-    recipe rows are removed with an anti join, and extras are added with a union.
+    Every exclusion on any line of the pair removes a recipe id; every extra on every
+    line adds a unit. Built without gathering lines: one scan explodes both lists and
+    adds one marker row per line (so every pair appears), partial aggregation folds
+    them per (order, pizza, topping), and each pair then holds at most one entry per
+    distinct id it mentions before the recipe arithmetic runs inside its row.
     """
-    lines = lines.where(F.col("pizza_id").isNotNull())
     keys = ["order_id", "pizza_id"]
-    pairs = lines.select(*keys).distinct()
-
-    excluded = (
-        explode_tokens(lines, "exclusions", keys)
-        .where(F.col("token_id").isNotNull())
-        .select(*keys, F.col("token_id").alias("topping_id"))
-        .distinct()
-    )
-    known_ids = toppings.select("topping_id")
-    extras = (
-        explode_tokens(lines, "extras", keys)
-        .where(F.col("token_id").isNotNull())
-        .select(*keys, F.col("token_id").alias("topping_id"))
-        .join(known_ids, "topping_id", "left_semi")
+    lines = lines.where(F.col("pizza_id").isNotNull())
+    # Lines whose both lists are placeholders mention nothing; the marker row alone
+    # carries them.
+    tokens = explode_both_lists(lines, keys).where(F.col("token_id").isNotNull())
+    mentioned = tokens.select(*keys, F.col("token_id").alias("topping_id"), "kind")
+    markers = lines.select(*keys, F.lit(None).cast("bigint").alias("topping_id"), F.lit(None).cast("string").alias("kind"))
+    per_id = (
+        mentioned.unionByName(markers)
         .groupBy(*keys, "topping_id")
-        .agg(F.count(F.lit(1)).alias("quantity"))
+        .agg(
+            F.count_if(F.col("kind") == "extra").alias("extra_qty"),
+            F.coalesce(F.max(F.col("kind") == "exclusion"), F.lit(False)).alias("excluded"),
+        )
     )
-    base = (
-        pairs.join(recipe_ids(recipes), "pizza_id")
-        .select(*keys, F.explode("recipe_ids").alias("topping_id"))
-        .join(known_ids, "topping_id", "left_semi")
-        .join(excluded, [*keys, "topping_id"], "left_anti")
-        .withColumn("quantity", F.lit(1).cast("bigint"))
+    entry = F.struct(F.col("topping_id"), F.col("extra_qty"), F.col("excluded"))
+    per_pair = per_id.groupBy(*keys).agg(
+        F.collect_list(F.when(F.col("topping_id").isNotNull(), entry)).alias("_mentions")
     )
-    return (
-        base.unionByName(extras)
-        .groupBy(*keys, "topping_id")
-        .agg(F.sum("quantity").alias("quantity"))
+    joined = per_pair.join(recipe_items(recipes, known), "pizza_id", "left").withColumn("_known", known)
+    mentions = F.col("_mentions")
+    excluded_ids = F.transform(F.filter(mentions, lambda m: m["excluded"]), lambda m: m["topping_id"])
+    base = F.array_except(F.coalesce(F.col("recipe_ids"), F.array().cast("array<bigint>")), excluded_ids)
+    extra_map = F.map_from_entries(
+        F.transform(
+            F.filter(mentions, lambda m: (m["extra_qty"] > 0) & F.map_contains_key(F.col("_known"), m["topping_id"])),
+            lambda m: F.struct(m["topping_id"], m["extra_qty"]),
+        )
     )
+    mentioned_any = F.size(mentions) > 0
+    with_parts = joined.select(
+        *keys, "_known", "recipe_items", mentioned_any.alias("_changed"),
+        F.when(mentioned_any, base).alias("_base"), F.when(mentioned_any, extra_map).alias("_extra"),
+    )
+    items = F.transform(
+        F.array_distinct(F.concat(F.col("_base"), F.map_keys(F.col("_extra")))),
+        lambda i: F.struct(
+            i.alias("topping_id"),
+            (
+                F.when(F.array_contains(F.col("_base"), i), F.lit(1)).otherwise(F.lit(0))
+                + F.coalesce(F.try_element_at(F.col("_extra"), i), F.lit(0))
+            ).cast("bigint").alias("quantity"),
+        ),
+    )
+    no_items = F.array().cast("array<struct<topping_id:bigint,quantity:bigint>>")
+    chosen = F.when(F.col("_changed"), items).otherwise(F.coalesce(F.col("recipe_items"), no_items))
+    return with_parts.select(*keys, "_known", "_changed", chosen.alias("items"))

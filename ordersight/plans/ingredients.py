@@ -10,8 +10,9 @@ names from a dictionary value built once from the fixed-size topping table, so l
 are never regrouped. Totals first fold lines with equal text (partial aggregation
 makes a hot order or a heap of identical lines one row per partition), then explode
 the few distinct texts. The per-order grain never gathers an order's lines into one
-list: exclusions and extras are exploded and reduced, then combined with anti joins
-and unions (see :func:`ordersight.operators.ingredients.pair_ingredients`).
+list: mentions of each id are folded per (order, pizza, topping) first, so a pair
+carries at most one entry per id it mentions (see
+:func:`ordersight.operators.ingredients.pair_items`).
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from ordersight.operators.cleaning import clean_order_lines, lines_of_delivered
 from ordersight.operators.ingredients import (
     explode_items,
     named_items,
-    pair_ingredients,
-    recipe_items,
+    pair_items,
+    recipe_labels,
     with_line_items,
 )
 from ordersight.operators.lists import (
@@ -128,11 +129,7 @@ def ingredient_lists_per_line(lines: DataFrame, recipes: DataFrame, names: DataF
     small recipe table.
     """
     known = topping_names(toppings)
-    recipe_lists = (
-        recipe_items(recipes, known)
-        .withColumn("_known", known)
-        .select("pizza_id", sorted_quantity_list(named_items(F.col("recipe_items"), F.col("_known"))).alias("_plain"))
-    )
+    recipe_lists = recipe_labels(recipes, known)
     items = with_line_items(lines.where(F.col("pizza_id").isNotNull()), recipes, known)
     listed = F.when(
         F.col("_changed"), sorted_quantity_list(named_items(F.col("items"), F.col("_known")))
@@ -148,29 +145,29 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     """Per distinct (order, pizza): the merged ingredient list with quantities.
 
     An order's lines of one pizza share one recipe copy: any exclusion removes from it
-    and every extra adds a unit. NULL when nothing remains. Each list is gathered from
-    at most one row per topping, so no group grows with the order's size.
+    and every extra adds a unit. NULL when nothing remains. See
+    :func:`ordersight.operators.ingredients.pair_items` for how no group of lines is
+    ever gathered.
     """
-    keys = ["order_id", "pizza_id"]
-    items = pair_ingredients(lines, recipes, toppings).join(toppings, "topping_id")
-    listed = items.groupBy(*keys).agg(
-        sorted_quantity_list(
-            F.collect_list(F.struct(F.col("topping_name").alias("name"), F.col("quantity").alias("quantity")))
-        ).alias("ingredient")
+    known = topping_names(toppings)
+    items = pair_items(lines, recipes, known).join(recipe_labels(recipes, known), "pizza_id", "left")
+    listed = F.when(F.col("_changed"), sorted_quantity_list(named_items(F.col("items"), F.col("_known")))).otherwise(
+        F.col("_plain")
+    )
+    return items.select(
+        "order_id", "pizza_id", F.when(F.size("items") > 0, listed).alias("ingredient")
     )
-    pairs = lines.where(F.col("pizza_id").isNotNull()).select(*keys).distinct()
-    return pairs.join(listed, keys, "left")
 
 
 def ingredient_usage(lines: DataFrame, runner_orders: DataFrame, recipes: DataFrame,
                      toppings: DataFrame) -> DataFrame:
     """Total quantity per topping over delivered orders, merging an order's pizzas of one type."""
-    delivered = lines_of_delivered(lines, runner_orders)
+    known = topping_names(toppings)
+    items = pair_items(lines_of_delivered(lines, runner_orders), recipes, known)
     return (
-        pair_ingredients(delivered, recipes, toppings)
-        .join(toppings, "topping_id")
-        .groupBy("topping_name")
-        .agg(F.sum("quantity").cast("bigint").alias("ingredient_count"))
+        explode_items(items, ["_known"])
+        .groupBy(F.try_element_at(F.col("_known"), F.col("_item.topping_id")).alias("topping_name"))
+        .agg(F.sum("_item.quantity").cast("bigint").alias("ingredient_count"))
         .where(F.col("ingredient_count") > 0)
     )
 
@@ -264,12 +261,12 @@ def ingredient_lists_per_line_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def ingredient_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return ingredient_lists(t.customer_orders, t.pizza_recipes, t.pizza_toppings)
+    return ingredient_lists(t.spread("customer_orders"), t.pizza_recipes, t.pizza_toppings)
 
 
 def ingredient_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return ingredient_usage(t.customer_orders, t.runner_orders, t.pizza_recipes, t.pizza_toppings)
+    return ingredient_usage(t.spread("customer_orders"), t.runner_orders, t.pizza_recipes, t.pizza_toppings)
 
 
 def ingredient_usage_per_line_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,13 @@ def _round_ratio(num: str, den: str, digits: int = 0) -> str:
     )
 
 
+# A speed (km per hour) as an exact count of 1e-12 units: the double quotient rounded
+# to 12 places (ample for distances with a few decimals over whole minutes), so mean
+# speeds can be rounded with integer arithmetic like every other mean.
+def _speed_units(distance: str, minutes: str) -> str:
+    return f"CAST(round({distance} * 60 / {minutes}, 12) * 1000000000000 AS HUGEINT)"
+
+
 # One parsed row per trip (copies share an order id and are identical).
 _PARSED = """
 trips AS (
@@ -177,14 +184,16 @@ RUNNER_SCORECARD = "WITH" + _PARSED + "," + _RATINGS + """,
 per_runner AS (
   SELECT runner_id, COUNT(*) AS assigned, SUM(CAST(delivered AS INTEGER)) AS deliv,
          SUM(CASE WHEN delivered THEN distance_km END) AS km,
-         AVG(CASE WHEN delivered AND duration_min > 0 THEN distance_km * 60 / duration_min END) AS speed
+         SUM(CASE WHEN delivered AND duration_min > 0 THEN """ + _speed_units("distance_km", "duration_min") + """ END) AS speed_units,
+         COUNT(CASE WHEN delivered AND duration_min > 0 THEN """ + _speed_units("distance_km", "duration_min") + """ END) AS speeds
   FROM parsed GROUP BY runner_id
 ),
 rated AS (
   SELECT runner_id, SUM(rating) AS total, COUNT(rating) AS n FROM order_ratings GROUP BY runner_id
 ),
 everyone AS (
-  SELECT COALESCE(r.runner_id, p.runner_id) AS runner_id, r.registration_date, p.assigned, p.deliv, p.km, p.speed
+  SELECT COALESCE(r.runner_id, p.runner_id) AS runner_id, r.registration_date, p.assigned, p.deliv, p.km,
+         p.speed_units, p.speeds
   FROM runners r FULL OUTER JOIN per_runner p ON r.runner_id = p.runner_id
 )
 SELECT e.runner_id, e.registration_date,
@@ -192,7 +201,7 @@ SELECT e.runner_id, e.registration_date,
        CAST(COALESCE(e.deliv, 0) AS BIGINT) AS delivered_orders,
        CASE WHEN e.assigned > 0 THEN """ + _round_ratio("100 * e.deliv", "e.assigned") + """ END AS success_pct,
        CAST(round(e.km, 2) AS DOUBLE) AS total_km,
-       CAST(round(e.speed, 2) AS DOUBLE) AS avg_speed,
+       CASE WHEN e.speeds > 0 THEN """ + _round_ratio("e.speed_units", "e.speeds * 1000000000000", 2) + """ END AS avg_speed,
        CASE WHEN rt.n > 0 THEN """ + _round_ratio("rt.total", "rt.n", 2) + """ END AS avg_rating,
        CAST(round(e.km * 0.30, 2) AS DOUBLE) AS pay
 FROM everyone e LEFT JOIN rated rt ON e.runner_id = rt.runner_id

@@ -17,7 +17,6 @@ from ordersight.functions.text import (
     duration_minutes,
     holds_value,
     id_list,
-    id_tokens,
     null_placeholder,
     pickup_timestamp,
 )
@@ -32,7 +31,6 @@ __all__ = [
     "elapsed_minutes_between",
     "holds_value",
     "id_list",
-    "id_tokens",
     "null_placeholder",
     "pickup_timestamp",
     "week_friday",

@@ -39,17 +39,6 @@ def null_placeholder(c, trim: bool = False) -> Column:
     return F.when(probe.isin(*PLACEHOLDERS), F.lit(None).cast("string")).otherwise(c)
 
 
-def id_tokens(c) -> Column:
-    """Comma-separated tokens of an id list, each trimmed of blanks.
-
-    NULL text gives an empty array; ``''`` gives one empty token, as splitting does.
-    """
-    c = _col(c)
-    return F.when(c.isNull(), F.array().cast("array<string>")).otherwise(
-        F.transform(F.split(c, ",", -1), lambda t: F.trim(t))
-    )
-
-
 def ascii_id(token) -> Column:
     """A trimmed token read as a bigint id when it is ASCII digits only, else NULL."""
     token = _col(token)

@@ -138,8 +138,9 @@ def weekday_order_volume(lines: DataFrame) -> DataFrame:
 def daily_order_kpis(lines: DataFrame, runner_orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Per order date: orders, pizzas, delivered orders and delivered revenue.
 
-    Lines fold to one row per order first (its pizzas and priced total), so the join
-    with the delivered flag and the per-day aggregate both work on orders, not lines.
+    Lines fold to one row per (order, date) first (its pizzas and priced total), so the
+    join with the delivered flag and the per-day aggregate both work on orders, not
+    lines, and the distinct order counts become plain counts of those rows.
     """
     orders = (
         lines.join(prices, "pizza_id", "left")
@@ -150,9 +151,9 @@ def daily_order_kpis(lines: DataFrame, runner_orders: DataFrame, prices: DataFra
     flagged = orders.join(delivered, "order_id", "left")
     is_delivered = F.coalesce(F.col("delivered"), F.lit(False))
     return flagged.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.sum("pizzas").cast("bigint").alias("pizzas"),
-        F.count_distinct(F.when(is_delivered, F.col("order_id"))).alias("delivered_orders"),
+        F.count_if(is_delivered).alias("delivered_orders"),
         F.sum(F.when(is_delivered, F.col("revenue"))).cast("decimal(22,2)").alias("delivered_revenue"),
     )
 

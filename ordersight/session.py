@@ -46,17 +46,16 @@ def build_session(master: str = "local[*]", app_name: str = "ordersight",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for stored tables and streaming checkpoints.
 
-    Stored tables written by the jobs and streaming checkpoints live below it, so every
-    executor and a restarted driver see them. The setting must be present; tests set
-    their own only where the session leaves it unset.
+    It is the folder named by ``spark.checkpoint.dir``; a session without that setting
+    uses its warehouse folder (``spark.sql.warehouse.dir``), where Spark keeps managed
+    tables. Both are shared locations on a cluster, so every executor and a restarted
+    driver see what the jobs stored.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = spark.conf.get("spark.sql.warehouse.dir")
     return value.rstrip("/")
 
 

@@ -108,25 +108,21 @@ def pair_items(lines: DataFrame, recipes: DataFrame, known: Column) -> DataFrame
     :func:`with_line_items`, for the pair's one shared recipe copy.
 
     Every exclusion on any line of the pair removes a recipe id; every extra on every
-    line adds a unit. Built without gathering lines: one scan explodes both lists and
-    adds one marker row per line (so every pair appears), partial aggregation folds
-    them per (order, pizza, topping), and each pair then holds at most one entry per
-    distinct id it mentions before the recipe arithmetic runs inside its row.
+    line adds a unit. Built without gathering lines: one scan explodes both lists (a
+    line with nothing listed still gives a row, so every pair appears), partial
+    aggregation folds them per (order, pizza, topping), and each pair then holds at
+    most one entry per distinct id it mentions before the recipe arithmetic runs
+    inside its row.
     """
     keys = ["order_id", "pizza_id"]
     lines = lines.where(F.col("pizza_id").isNotNull())
-    # Lines whose both lists are placeholders mention nothing; the marker row alone
-    # carries them.
-    tokens = explode_both_lists(lines, keys).where(F.col("token_id").isNotNull())
-    mentioned = tokens.select(*keys, F.col("token_id").alias("topping_id"), "kind")
-    markers = lines.select(*keys, F.lit(None).cast("bigint").alias("topping_id"), F.lit(None).cast("string").alias("kind"))
-    per_id = (
-        mentioned.unionByName(markers)
-        .groupBy(*keys, "topping_id")
-        .agg(
-            F.count_if(F.col("kind") == "extra").alias("extra_qty"),
-            F.coalesce(F.max(F.col("kind") == "exclusion"), F.lit(False)).alias("excluded"),
-        )
+    # Exploding with keep_empty gives every line at least one row per list; rows whose
+    # token is not an id fold into the pair's NULL-id group, which marks the pair.
+    tokens = explode_both_lists(lines, keys, keep_empty=True)
+    is_id = F.col("token_id").isNotNull()
+    per_id = tokens.groupBy(*keys, F.col("token_id").alias("topping_id")).agg(
+        F.count_if(is_id & (F.col("kind") == "extra")).alias("extra_qty"),
+        F.coalesce(F.max(is_id & (F.col("kind") == "exclusion")), F.lit(False)).alias("excluded"),
     )
     entry = F.struct(F.col("topping_id"), F.col("extra_qty"), F.col("excluded"))
     per_pair = per_id.groupBy(*keys).agg(

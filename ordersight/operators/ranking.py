@@ -35,3 +35,40 @@ def keep_min(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 def top_one(df: DataFrame, order: Sequence) -> DataFrame:
     """The single first row under ``order`` (a top-1 report; planned as a bounded top-k)."""
     return df.orderBy(*order).limit(1)
+
+
+_RANKERS = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}
+
+
+def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence, n: int = 1, method: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each ``by`` group under ``order``.
+
+    ``method`` is ``"rank"`` (ties share a place; all rows tied at the n-th place are
+    kept), ``"dense_rank"`` (the n best distinct values) or ``"row_number"`` (exactly
+    ``n`` rows; ties broken by ``order`` alone). Meant for reduced inputs such as counts
+    per group; Spark limits each window partition to the top rows before the final
+    sort. With an empty ``by`` the whole input is one group.
+    """
+    if method not in _RANKERS:
+        raise ValueError(f"method must be one of {sorted(_RANKERS)}, not {method!r}")
+    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+    return df.withColumn("_place", _RANKERS[method]().over(w)).where(F.col("_place") <= n).drop("_place")
+
+
+def relative_to_anchor(df: DataFrame, by: Sequence[str], time: str, anchor: str, side: str,
+                       nearest: bool = False) -> DataFrame:
+    """Rows strictly before each entity's ``anchor`` (``side="before"``) or on and after
+    it (``side="on_or_after"``); with ``nearest``, only the rows closest to the anchor
+    on that side, ties kept.
+
+    ``df`` carries both the row's ``time`` and its entity's ``anchor``. Rows without an
+    anchor are dropped. The nearest rows come from a per-entity window, so pass reduced
+    rows (e.g. distinct entity-day rows).
+    """
+    if side == "before":
+        kept = df.where(F.col(time) < F.col(anchor))
+        return keep_max(kept, time, by=by) if nearest else kept
+    if side == "on_or_after":
+        kept = df.where(F.col(time) >= F.col(anchor))
+        return keep_min(kept, time, by=by) if nearest else kept
+    raise ValueError(f"side must be 'before' or 'on_or_after', not {side!r}")

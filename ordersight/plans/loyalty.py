@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.operators.pricing import is_bonus_product, points
-from ordersight.operators.ranking import keep_max, keep_min, top_one
+from ordersight.operators.ranking import keep_max, keep_min, relative_to_anchor, top_one, top_per_group
 from ordersight.sources.tables import Tables
 
 PROMO_PERIOD = (dt.date(2021, 1, 1), dt.date(2021, 1, 31))
@@ -93,7 +93,7 @@ def customer_favourites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         .groupBy("customer_id", "product_name")
         .agg(F.count(F.lit(1)).alias("times_ordered"))
     )
-    return keep_max(counts, "times_ordered", by=["customer_id"])
+    return top_per_group(counts, ["customer_id"], [F.col("times_ordered").desc()], n=1, method="rank")
 
 
 def _member_days(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -110,13 +110,9 @@ def first_member_purchases(purchases: DataFrame, menu: DataFrame, members: DataF
     rows with a semi join, so copies stay separate without ever being expanded.
     """
     priced = priced_purchases(purchases, menu)
-    firsts = (
-        priced.select("customer_id", "order_date")
-        .distinct()
-        .join(members, "customer_id")
-        .where(F.col("order_date") >= F.col("join_date"))
-        .groupBy("customer_id")
-        .agg(F.min("order_date").alias("order_date"))
+    days = priced.select("customer_id", "order_date").distinct().join(members, "customer_id")
+    firsts = relative_to_anchor(days, ["customer_id"], "order_date", "join_date", "on_or_after", nearest=True).select(
+        "customer_id", "order_date"
     )
     return priced.join(firsts, ["customer_id", "order_date"], "left_semi").select(
         "customer_id", "order_date", "product_name"
@@ -125,18 +121,16 @@ def first_member_purchases(purchases: DataFrame, menu: DataFrame, members: DataF
 
 def pre_member_products(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct products each member bought strictly before joining."""
-    return (
-        _member_days(purchases, menu, members)
-        .where(F.col("order_date") < F.col("join_date"))
-        .select("customer_id", "product_name")
-        .distinct()
-    )
+    before = relative_to_anchor(_member_days(purchases, menu, members), ["customer_id"], "order_date", "join_date", "before")
+    return before.select("customer_id", "product_name").distinct()
 
 
 def pre_member_products_latest(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct products of each member's last visit day before joining."""
-    before = _member_days(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return keep_max(before, "order_date", by=["customer_id"]).select("customer_id", "order_date", "product_name")
+    latest = relative_to_anchor(
+        _member_days(purchases, menu, members), ["customer_id"], "order_date", "join_date", "before", nearest=True
+    )
+    return latest.select("customer_id", "order_date", "product_name")
 
 
 def pre_member_spend(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -38,10 +38,26 @@ def revenue(lines: DataFrame, runner_orders: DataFrame, prices: DataFrame) -> Da
     )
 
 
+def _extras_charge(ids, extra_fee: str, fee_overrides: dict[int, str] | None):
+    """Charge for an array of extra ids: ``extra_fee`` each, or the id's override."""
+    if not fee_overrides:
+        return F.size(ids).cast("decimal(20,0)") * _money(extra_fee)
+
+    def fee(i):
+        charge = _money(extra_fee)
+        for topping_id, price in fee_overrides.items():
+            charge = F.when(i == F.lit(topping_id), _money(str(price))).otherwise(charge)
+        return charge
+
+    return F.aggregate(ids, _money("0", 20), lambda acc, i: (acc + fee(i)).cast("decimal(20,2)"))
+
+
 def revenue_with_extras(lines: DataFrame, runner_orders: DataFrame, prices: DataFrame,
-                        toppings: DataFrame, extra_fee: str = EXTRA_FEE) -> DataFrame:
+                        toppings: DataFrame, extra_fee: str = EXTRA_FEE,
+                        fee_overrides: dict[int, str] | None = None) -> DataFrame:
     """Delivered revenue plus ``extra_fee`` per known extra topping id.
 
+    ``fee_overrides`` maps topping ids to their own surcharge (e.g. ``{4: "2.00"}``).
     Extras on an unpriced pizza are still charged. One row; NULL only when nothing at
     all is charged.
     """
@@ -53,12 +69,13 @@ def revenue_with_extras(lines: DataFrame, runner_orders: DataFrame, prices: Data
         .join(prices, "pizza_id", "left")
         .withColumn("_known", known)
     )
-    extras = F.size(id_list("extras", F.col("_known"))).cast("bigint") * F.col("_n")
+    ids = id_list("extras", F.col("_known"))
     totals = texts.agg(
         F.sum(F.col("price") * F.col("_n")).alias("_base"),
-        F.coalesce(F.sum(extras), F.lit(0)).alias("_extras"),
+        F.coalesce(F.sum(F.size(ids).cast("bigint") * F.col("_n")), F.lit(0)).alias("_extras"),
+        F.sum(_extras_charge(ids, extra_fee, fee_overrides) * F.col("_n")).alias("_charge"),
     )
-    charged = F.coalesce(F.col("_base"), _money("0")) + F.col("_extras") * _money(extra_fee)
+    charged = F.coalesce(F.col("_base"), _money("0")) + F.coalesce(F.col("_charge"), _money("0"))
     return totals.select(
         F.when(F.col("_base").isNull() & (F.col("_extras") == 0), F.lit(None))
         .otherwise(charged)
@@ -99,14 +116,14 @@ def extra_charges_any(lines: DataFrame, fee: int = 1, overrides: dict[int, int]
     return _extra_rows(lines).select(*LINE_COLUMNS, "position", "value", cost.cast("int").alias("additional_cost"))
 
 
-def line_prices(lines: DataFrame, prices: DataFrame, toppings: DataFrame, extra_fee: str = EXTRA_FEE) -> DataFrame:
-    """Per line: base price, ``extra_fee`` per known extra id, and their total.
-
-    ``line_total`` is NULL when the pizza has no price.
+def line_prices(lines: DataFrame, prices: DataFrame, toppings: DataFrame, extra_fee: str = EXTRA_FEE,
+                fee_overrides: dict[int, str] | None = None) -> DataFrame:
+    """Per line: base price, ``extra_fee`` per known extra id (or the id's override), and
+    their total. ``line_total`` is NULL when the pizza has no price.
     """
     known = dictionary(toppings, "topping_id", "topping_name")
     priced = lines.join(prices, "pizza_id", "left").withColumn("_known", known)
-    extras = (F.size(id_list("extras", F.col("_known"))) * _money(extra_fee)).cast("decimal(12,2)")
+    extras = _extras_charge(id_list("extras", F.col("_known")), extra_fee, fee_overrides).cast("decimal(12,2)")
     return priced.select(
         "order_id",
         "pizza_id",

@@ -28,6 +28,25 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns])
 
 
+def load_table(df: DataFrame, columns: Sequence[tuple[str, str]], path: str | None = None,
+               mode: str = "overwrite") -> DataFrame:
+    """Conform ``df`` to declared ``columns`` and, with ``path``, store it.
+
+    ``mode`` is ``"overwrite"`` (replace the stored table) or ``"append"``. Returns the
+    conformed rows (read back from storage when stored).
+    """
+    conformed = conform(df, columns)
+    if path is None:
+        return conformed
+    if mode == "overwrite":
+        replace_table(conformed, path)
+    elif mode == "append":
+        append_table(conformed, path)
+    else:
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    return read_stored(df.sparkSession, path)
+
+
 def stored_row_counts(spark: SparkSession, out_dir: str, names: Sequence[str]) -> DataFrame:
     """``table_name`` and ``rows`` of each stored table, counted from what was stored."""
     counts = [

@@ -235,3 +235,21 @@ def test_empty_inputs(spark, t):
     assert rows(delivery.duration_spread(trips)) == [(None,)]
     assert rows(pricing.revenue(lines, trips, t.prices)) == [(None,)]
     assert orders.hourly_volume(lines).count() == 0
+
+
+def test_fee_overrides(t):
+    charged = pricing.revenue_with_extras(t.lines, t.trips, t.prices, t.toppings, fee_overrides={4: "2.00"})
+    assert rows(charged) == [(Decimal("143.00"),)]
+    priced = pricing.line_prices(t.lines, t.prices, t.toppings, fee_overrides={4: "2.00"})
+    assert sorted(r.extras_charge for r in priced.where("order_id = 10").collect()) == [Decimal("0.00"), Decimal("3.00")]
+
+
+def test_top_per_group_methods(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 3), ("a", 2), ("a", 1), ("b", 5)], "k STRING, v INT")
+    from ordersight.operators.ranking import top_per_group
+    from pyspark.sql import functions as F
+    order = [F.col("v").desc()]
+    assert rows(top_per_group(df, ["k"], order, n=2, method="rank")) == [("a", 3), ("a", 3), ("b", 5)]
+    assert rows(top_per_group(df, ["k"], order, n=2, method="dense_rank")) == [("a", 2), ("a", 3), ("a", 3), ("b", 5)]
+    assert rows(top_per_group(df, ["k"], order, n=1, method="row_number")) == [("a", 3), ("b", 5)]
+    assert rows(top_per_group(df, [], order, n=1)) == [("b", 5)]

@@ -81,3 +81,14 @@ def test_two_step_append_equals_input_even_when_rerun(spark, sf001, scratch_dir)
         loads.store_first_lines(lines, path)
         loads.append_later_lines(lines, path)
     assert bag(spark.read.parquet(path)) == bag(lines)
+
+
+def test_load_table_conforms_and_appends(spark, scratch_dir):
+    df = spark.createDataFrame([("A", "2021-01-01", 1), ("A", "2021-01-01", 1)], "customer_id STRING, order_date STRING, product_id BIGINT")
+    columns = [("customer_id", "string"), ("order_date", "date"), ("product_id", "int")]
+    path = os.path.join(scratch_dir, "purchases")
+    loads.load_table(df, columns, path)
+    stored = loads.load_table(df, columns, path, mode="append")
+    assert stored.count() == 4
+    assert dict(stored.dtypes) == {"customer_id": "string", "order_date": "date", "product_id": "int"}
+    assert loads.load_table(df, columns, path).count() == 2

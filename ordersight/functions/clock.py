@@ -35,14 +35,18 @@ def clock_minutes_between(start, end) -> Column:
 
 
 def elapsed_minutes_between(start, end) -> Column:
-    """Whole minutes elapsed from ``start`` to ``end``: seconds / 60, rounded down."""
+    """Whole minutes elapsed from ``start`` to ``end``: seconds / 60, rounded down.
+
+    Seconds keep their fraction (microseconds), so 10:00:00.5 to 10:01:00 is 0.
+    """
     start, end = _col(start), _col(end)
-    seconds = (
+    whole = (
         _day_gap(start, end) * 86400
         + (F.hour(end) - F.hour(start)).cast("bigint") * 3600
         + (F.minute(end) - F.minute(start)).cast("bigint") * 60
-        + (F.second(end) - F.second(start)).cast("bigint")
     )
+    fraction = F.extract(F.lit("SECOND"), end) - F.extract(F.lit("SECOND"), start)
+    seconds = whole.cast("decimal(20,6)") + fraction
     return F.floor(seconds / F.lit(60)).cast("bigint")
 
 

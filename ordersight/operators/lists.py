@@ -76,3 +76,20 @@ def explode_both_lists(df: DataFrame, keep: Sequence[str], keep_empty: bool = Fa
     )
     by_kind = df.select(*keep, pairs.alias("_pair")).select(*keep, "_pair.kind", "_pair.text")
     return explode_tokens(by_kind, "text", [*keep, "kind"], keep_empty=keep_empty)
+
+
+def ordered_list(df: DataFrame, by: Sequence[str], value: str, order: Sequence[str],
+                 distinct: bool = False, sep: str = ", ", alias: str = "listed") -> DataFrame:
+    """One delimited string per ``by`` group: non-NULL ``value``s sorted by ``order``.
+
+    ``order`` names columns compared in turn (e.g. a position, or a folded name then
+    the name). With ``distinct`` each value appears once (its first place under the
+    order). Meant for groups of bounded size, such as one recipe's toppings; reduce
+    larger groups first.
+    """
+    entry = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
+    gathered = df.where(F.col(value).isNotNull()).groupBy(*by).agg(F.array_sort(F.collect_list(entry)).alias("_items"))
+    values = F.transform(F.col("_items"), lambda s: s["_v"])
+    if distinct:
+        values = F.array_distinct(values)
+    return gathered.select(*by, F.array_join(values, sep).alias(alias))

@@ -6,6 +6,8 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from ordersight.plans import delivery, ingredients, loyalty, orders, pricing, ratings
@@ -253,3 +255,14 @@ def test_top_per_group_methods(spark):
     assert rows(top_per_group(df, ["k"], order, n=2, method="dense_rank")) == [("a", 2), ("a", 3), ("a", 3), ("b", 5)]
     assert rows(top_per_group(df, ["k"], order, n=1, method="row_number")) == [("a", 3), ("b", 5)]
     assert rows(top_per_group(df, [], order, n=1)) == [("b", 5)]
+
+
+def test_ordered_list(spark):
+    from ordersight.operators.lists import ordered_list
+    df = spark.createDataFrame(
+        [(1, 2, "b"), (1, 1, "B"), (1, 3, "a"), (1, 4, "b"), (2, 1, None), (2, 2, "x")], "k INT, pos INT, name STRING")
+    by_position = dict(ordered_list(df, ["k"], "name", ["pos"]).collect())
+    assert by_position == {1: "B, b, a, b", 2: "x"}
+    folded = df.withColumn("folded", F.lower("name"))
+    by_name = dict(ordered_list(folded, ["k"], "name", ["folded", "name"], distinct=True).collect())
+    assert by_name == {1: "a, B, b", 2: "x"}

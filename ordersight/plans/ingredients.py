@@ -42,14 +42,23 @@ from ordersight.sources.store import read_stored, replace_table
 from ordersight.sources.tables import Tables
 
 
-def topping_names(toppings: DataFrame):
-    """``map<topping_id, topping_name>`` of the topping table, as one broadcast value."""
-    return dictionary(toppings, "topping_id", "topping_name")
+def topping_names(toppings: DataFrame, lines: DataFrame | None = None, recipes: DataFrame | None = None):
+    """``map<topping_id, topping_name>`` of the topping table, as one broadcast value.
+
+    ``lines`` and ``recipes`` name where ids are mentioned, used only when the topping
+    table is larger than a broadcast may be (see ``dictionary``).
+    """
+    mentioned = []
+    if lines is not None:
+        mentioned += [(lines, "exclusions"), (lines, "extras")]
+    if recipes is not None:
+        mentioned.append((recipes, "toppings"))
+    return dictionary(toppings, "topping_id", "topping_name", mentioned=mentioned)
 
 
 def standard_ingredients(recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each recipe spelled out as topping names in recipe order; unknown ids skipped."""
-    known = topping_names(toppings)
+    known = topping_names(toppings, recipes=recipes)
     spelled = F.array_join(
         F.filter(F.transform(id_list("toppings"), lambda i: F.try_element_at(F.col("_known"), i)),
                  lambda n: n.isNotNull()),
@@ -89,7 +98,7 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
     Each list holds distinct known topping names sorted by lower-cased name, then by
     name. NULL when the pizza has no name.
     """
-    known = topping_names(toppings)
+    known = topping_names(toppings, lines)
 
     def names_of(column: str):
         named = sorted_distinct_names(
@@ -111,7 +120,7 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
 
 def line_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Per line, each topping it carries with its quantity (recipe - exclusions + extras)."""
-    known = topping_names(toppings)
+    known = topping_names(toppings, lines, recipes)
     items = with_line_items(lines.where(F.col("pizza_id").isNotNull()), recipes, known)
     return explode_items(items, ["order_id", "pizza_id", "_known"]).select(
         "order_id",
@@ -128,7 +137,7 @@ def ingredient_lists_per_line(lines: DataFrame, recipes: DataFrame, names: DataF
     A line without changes takes its recipe's list, spelled once per recipe on the
     small recipe table.
     """
-    known = topping_names(toppings)
+    known = topping_names(toppings, lines, recipes)
     recipe_lists = recipe_labels(recipes, known)
     items = with_line_items(lines.where(F.col("pizza_id").isNotNull()), recipes, known)
     listed = F.when(
@@ -149,7 +158,7 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     :func:`ordersight.operators.ingredients.pair_items` for how no group of lines is
     ever gathered.
     """
-    known = topping_names(toppings)
+    known = topping_names(toppings, lines, recipes)
     items = pair_items(lines, recipes, known).join(recipe_labels(recipes, known), "pizza_id", "left")
     listed = F.when(F.col("_changed"), sorted_quantity_list(named_items(F.col("items"), F.col("_known")))).otherwise(
         F.col("_plain")
@@ -162,7 +171,7 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
 def ingredient_usage(lines: DataFrame, runner_orders: DataFrame, recipes: DataFrame,
                      toppings: DataFrame) -> DataFrame:
     """Total quantity per topping over delivered orders, merging an order's pizzas of one type."""
-    known = topping_names(toppings)
+    known = topping_names(toppings, lines, recipes)
     items = pair_items(lines_of_delivered(lines, runner_orders), recipes, known)
     return (
         explode_items(items, ["_known"])
@@ -179,7 +188,7 @@ def ingredient_usage_per_line(lines: DataFrame, runner_orders: DataFrame, recipe
     Delivered lines fold by (pizza, exclusions, extras) first; each distinct line text
     is worked out once and weighted by how many lines carry it.
     """
-    known = topping_names(toppings)
+    known = topping_names(toppings, lines, recipes)
     delivered = lines_of_delivered(lines.where(F.col("pizza_id").isNotNull()), runner_orders)
     texts = delivered.groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("_copies"))
     items = with_line_items(texts, recipes, known)
@@ -224,7 +233,7 @@ def order_lines_bad_tokens(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 def order_lines_clean(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """Cleaned order lines (see :func:`ordersight.operators.cleaning.clean_order_lines`)."""
-    return clean_order_lines(lines, topping_names(toppings))
+    return clean_order_lines(lines, topping_names(toppings, lines))
 
 
 # Jobs

@@ -61,7 +61,7 @@ def revenue_with_extras(lines: DataFrame, runner_orders: DataFrame, prices: Data
     Extras on an unpriced pizza are still charged. One row; NULL only when nothing at
     all is charged.
     """
-    known = dictionary(toppings, "topping_id", "topping_name")
+    known = dictionary(toppings, "topping_id", "topping_name", mentioned=[(lines, "extras")])
     texts = (
         lines_of_delivered(lines, runner_orders)
         .groupBy("pizza_id", "extras")
@@ -121,7 +121,7 @@ def line_prices(lines: DataFrame, prices: DataFrame, toppings: DataFrame, extra_
     """Per line: base price, ``extra_fee`` per known extra id (or the id's override), and
     their total. ``line_total`` is NULL when the pizza has no price.
     """
-    known = dictionary(toppings, "topping_id", "topping_name")
+    known = dictionary(toppings, "topping_id", "topping_name", mentioned=[(lines, "extras")])
     priced = lines.join(prices, "pizza_id", "left").withColumn("_known", known)
     extras = _extras_charge(id_list("extras", F.col("_known")), extra_fee, fee_overrides).cast("decimal(12,2)")
     return priced.select(

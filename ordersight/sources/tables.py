@@ -18,7 +18,7 @@ from ordersight.schemas import LOOKUP_TABLES, RAW_SCHEMAS
 # tables (tens of rows); the bound only guards against a feed that suddenly grows.
 LOOKUP_MAX_ROWS = 100_000
 
-_size_checks: dict[tuple[int, str], bool] = {}
+_size_checks: dict[tuple[int, str, int], bool] = {}
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -52,7 +52,7 @@ def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, cache_key: st
     Counts at most ``max_rows + 1`` rows, so the check costs little even on a large
     input. Results may be cached under ``cache_key`` for the life of the session.
     """
-    key = (id(df.sparkSession), cache_key) if cache_key else None
+    key = (id(df.sparkSession), cache_key, max_rows) if cache_key else None
     if key is not None and key in _size_checks:
         return _size_checks[key]
     small = df.limit(max_rows + 1).count() <= max_rows

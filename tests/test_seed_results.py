@@ -266,3 +266,17 @@ def test_ordered_list(spark):
     folded = df.withColumn("folded", F.lower("name"))
     by_name = dict(ordered_list(folded, ["k"], "name", ["folded", "name"], distinct=True).collect())
     assert by_name == {1: "a, B, b", 2: "x"}
+
+
+def test_dictionary_beyond_its_bound_keeps_mentioned_ids(spark, t):
+    from ordersight.operators.lookups import dictionary
+    # Twelve toppings but a bound of eight: only the ids the lines mention are kept.
+    known = dictionary(t.toppings, "topping_id", "topping_name", max_entries=8,
+                       mentioned=[(t.lines, "exclusions"), (t.lines, "extras")])
+    got = spark.range(1).select(known.alias("m")).collect()[0].m
+    assert got == {1: "Bacon", 2: "BBQ Sauce", 4: "Cheese", 5: "Chicken", 6: "Mushrooms"}
+    # A bound below even the mentioned ids refuses to build the map.
+    too_small = dictionary(t.toppings, "topping_id", "topping_name", max_entries=3,
+                           mentioned=[(t.lines, "exclusions"), (t.lines, "extras")])
+    with pytest.raises(Exception, match="exceeds 3 entries"):
+        spark.range(1).select(too_small).collect()

@@ -1,7 +1,8 @@
 """A small worked example with hand-checked answers.
 
-Three loyalty customers and ten pizza orders, small enough to check by eye. Dirty
-spellings are deliberate: '' , 'null' and NULL placeholders, units in text, ids in text.
+The rows are made up for the tests: three loyalty customers and ten pizza orders,
+small enough to check by eye. Dirty spellings are deliberate: '', 'null' and NULL
+placeholders, units in text, ids in text.
 """
 
 from __future__ import annotations

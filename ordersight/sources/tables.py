@@ -103,7 +103,11 @@ class Tables:
         return df
 
     def spread(self, name: str) -> DataFrame:
-        """A fact table for per-row text work, spread over the cluster if it scans thin."""
+        """A fact table for per-row lambda work, spread over the cluster if it scans thin.
+
+        Worth it only where each row runs higher-order functions (which Spark
+        interprets); code-generated per-row work is cheaper than the extra shuffle.
+        """
         return spread_thin_input(self.get(name))
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.session import output_dir
 from ordersight.sources.tables import read_table_stream
-from ordersight.streaming.batches import read_batches, write_batch_partition
+from ordersight.streaming.batches import compact, read_current, write_batch_partition
 
 WINDOW = "1 hour"
 TABLE_SCHEMA = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, lines BIGINT"
@@ -45,13 +45,19 @@ def start_hourly_volume(lines_stream: DataFrame, table_dir: str, checkpoint_dir:
     return writer.start()
 
 
+def sum_per_window(rows: DataFrame) -> DataFrame:
+    """Merge partial hourly counts: the sum per window."""
+    return rows.groupBy("window_start", "window_end").agg(F.sum("lines").cast("bigint").alias("lines"))
+
+
 def hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current hourly volumes: batch partitions summed per window."""
-    return (
-        read_batches(spark, table_dir, TABLE_SCHEMA)
-        .groupBy("window_start", "window_end")
-        .agg(F.sum("lines").cast("bigint").alias("lines"))
-    )
+    """The current hourly volumes: newest snapshot plus later batches, summed per window."""
+    return read_current(spark, table_dir, TABLE_SCHEMA, sum_per_window)
+
+
+def compact_hourly_volume(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the batches written so far into a snapshot (see ``batches.compact``)."""
+    return compact(spark, table_dir, TABLE_SCHEMA, sum_per_window)
 
 
 def hourly_volume_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersight.plans.ratings import latest_valid
 from ordersight.session import output_dir
 from ordersight.sources.tables import read_table_stream
-from ordersight.streaming.batches import read_batches, write_batch_partition
+from ordersight.streaming.batches import compact, read_current, write_batch_partition
 
 TABLE_SCHEMA = "order_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ"
 
@@ -36,14 +36,20 @@ def start_rating_upserts(submissions_stream: DataFrame, table_dir: str, checkpoi
     return writer.start()
 
 
+def latest_per_order(rows: DataFrame) -> DataFrame:
+    """Merge partial results: per order id, the latest (then highest) rating."""
+    best = rows.groupBy("order_id").agg(F.max(F.struct("rated_at", "rating")).alias("_best"))
+    return best.select("order_id", F.col("_best.rating").alias("rating"), F.col("_best.rated_at").alias("rated_at"))
+
+
 def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per order id: the rating and time of its latest valid submission."""
-    best = (
-        read_batches(spark, table_dir, TABLE_SCHEMA)
-        .groupBy("order_id")
-        .agg(F.max(F.struct("rated_at", "rating")).alias("_best"))
-    )
-    return best.select("order_id", F.col("_best.rating").alias("rating"), F.col("_best.rated_at").alias("rated_at"))
+    return read_current(spark, table_dir, TABLE_SCHEMA, latest_per_order)
+
+
+def compact_ratings(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the batches written so far into a snapshot (see ``batches.compact``)."""
+    return compact(spark, table_dir, TABLE_SCHEMA, latest_per_order)
 
 
 def rating_stream_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:

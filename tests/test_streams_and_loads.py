@@ -92,3 +92,27 @@ def test_load_table_conforms_and_appends(spark, scratch_dir):
     assert stored.count() == 4
     assert dict(stored.dtypes) == {"customer_id": "string", "order_date": "date", "product_id": "int"}
     assert loads.load_table(df, columns, path).count() == 2
+
+
+def test_compaction_keeps_results_and_later_batches(spark, sf001, scratch_dir):
+    lines = read_table(spark, sf001, "customer_orders")
+    table = os.path.join(scratch_dir, "hourly")
+    parts = lines.randomSplit([1.0, 1.0, 1.0], seed=7)
+    write_batch_partition(hourly.hourly_counts(parts[0]), table, 0)
+    write_batch_partition(hourly.hourly_counts(parts[1]), table, 1)
+    assert hourly.compact_hourly_volume(spark, table) == 1
+    assert hourly.compact_hourly_volume(spark, table) == 1  # nothing new: no second snapshot
+    write_batch_partition(hourly.hourly_counts(parts[2]), table, 2)
+    assert bag(hourly.hourly_volume(spark, table)) == bag(hourly.hourly_counts(lines))
+    assert hourly.compact_hourly_volume(spark, table) == 2
+    assert bag(hourly.hourly_volume(spark, table)) == bag(hourly.hourly_counts(lines))
+
+
+def test_rating_compaction(spark, sf001, scratch_dir):
+    subs = read_table(spark, sf001, "rating_submissions")
+    table = os.path.join(scratch_dir, "ratings")
+    newer, older = subs.randomSplit([1.0, 1.0], seed=3)
+    write_batch_partition(latest_valid(newer), table, 0)
+    ratings.compact_ratings(spark, table)
+    write_batch_partition(latest_valid(older), table, 1)
+    assert bag(ratings.current_ratings(spark, table)) == bag(latest_valid(subs))

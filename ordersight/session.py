@@ -59,6 +59,19 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
+    """Give the session a checkpoint folder when it has none, and return the folder used.
+
+    ``spark.checkpoint.dir`` cannot change on a running session, so the folder is set
+    through ``SparkContext.setCheckpointDir``. A session that already names one keeps it.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     """Folder for one job's stored tables, keyed by the job and the input folder.
 

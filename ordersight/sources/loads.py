@@ -76,7 +76,9 @@ def load_delivery_tables(spark: SparkSession, base_dir: str, out_dir: str) -> Da
 
 
 def _before_cutoff(cutoff: dt.datetime):
-    return F.col("order_time") < F.lit(cutoff).cast("timestamp_ntz")
+    # A zoneless literal built from text: a Python datetime literal would pass through
+    # the local and session time zones on its way to timestamp_ntz.
+    return F.col("order_time") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def store_first_lines(lines: DataFrame, path: str, cutoff: dt.datetime = APPEND_CUTOFF) -> None:

@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from ordersight.session import build_session
+from ordersight.session import build_session, use_checkpoint_dir_if_unset
 
 
 def data_dir(name: str) -> str:
@@ -21,8 +21,7 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[*]", app_name="ordersight-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ordersight-ckpt-"))
+    use_checkpoint_dir_if_unset(session, tempfile.mkdtemp(prefix="ordersight-ckpt-"))
     yield session
 
 

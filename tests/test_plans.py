@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from collections import Counter
 
 import pytest
@@ -67,3 +68,32 @@ def test_partitioning_does_not_change_results(spark, sf001, analysis):
     one = Counter(tuple(r) for r in analysis(t, lines).collect())
     many = Counter(tuple(r) for r in analysis(t, lines.repartition(5, "customer_id")).collect())
     assert one == many
+
+
+def hash_exchange_children(text: str) -> list[str]:
+    """For each hash-partitioned exchange in a formatted plan, the operator feeding it."""
+    tree, _, details = text.partition("\n\n\n")
+    hashed = set()
+    for section in details.split("\n\n"):
+        head = re.match(r"\s*\((\d+)\) Exchange\b", section)
+        if head and re.search(r"^Arguments: hashpartitioning", section, re.M):
+            hashed.add(head.group(1))
+    lines = tree.splitlines()
+    children = []
+    for i, line in enumerate(lines):
+        found = re.search(r"Exchange \((\d+)\)", line)
+        if found and "Broadcast" not in line and found.group(1) in hashed and i + 1 < len(lines):
+            children.append(lines[i + 1].strip(" :+-"))
+    return children
+
+
+@pytest.mark.parametrize("job", [
+    delivery.pickup_wait_job, orders.deliveries_per_runner_job, loyalty.customer_spend_job,
+    loyalty.pre_member_spend_job, ingredients.ingredient_lists_job, ingredients.top_extras_job,
+], ids=lambda j: j.__name__)
+def test_hot_keys_fold_before_the_shuffle(spark, sf001, job):
+    """A customer, courier, order or repeated text holding a large share of rows reaches
+    the shuffle already folded: every hash exchange is fed by a (partial) aggregate."""
+    children = hash_exchange_children(plan_text(job(spark, sf001)))
+    assert children
+    assert all("Aggregate" in child for child in children), children

@@ -1,5 +1,6 @@
-"""Trend reports built on the cleaned tables: weekly courier performance, gaps between
-a customer's orders, and monthly distinct orders from mergeable daily sketches.
+"""Trend reports built on the cleaned tables: weekly courier performance, cancellation
+reasons per week, gaps between a customer's orders, and monthly distinct orders from
+mergeable daily sketches.
 
 Scale notes: each report reduces before it ranks or windows. Weekly figures group
 one row per order; order gaps run a window per customer over that customer's distinct
@@ -63,6 +64,30 @@ def customer_order_gaps(lines: DataFrame) -> DataFrame:
     )
 
 
+# Cancellation texts the courier app sends as fixed reasons; any other text is a
+# customer's own note.
+FIXED_CANCELLATION_REASONS = ("Restaurant Cancellation", "Customer Cancellation")
+
+
+def cancellation_summary(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Undelivered orders per Monday-to-Sunday week of the order and reason.
+
+    ``reason`` is the fixed reason text when the app sent one, 'Customer note' for any
+    other text, and 'Unknown' when the order was not delivered but carries no reason.
+    An order's week uses its earliest order time; orders without lines are left out.
+    """
+    first_times = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    undelivered = clean_trips(runner_orders).where(~F.col("delivered")).join(first_times, "order_id")
+    reason = (
+        F.when(F.col("cancellation").isNull(), F.lit("Unknown"))
+        .when(F.col("cancellation").isin(*FIXED_CANCELLATION_REASONS), F.col("cancellation"))
+        .otherwise(F.lit("Customer note"))
+    )
+    return undelivered.groupBy(
+        F.trunc(F.to_date("order_time"), "week").alias("week_start"), reason.alias("reason")
+    ).agg(F.count(F.lit(1)).alias("cancelled_orders"))
+
+
 def daily_order_sketches(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per order date, a HyperLogLog sketch of its order ids (a few tens of KB each).
 
@@ -88,6 +113,11 @@ def runner_weekly_performance_job(spark: SparkSession, base_dir: str) -> DataFra
     return runner_weekly_performance(t.customer_orders, t.runner_orders)
 
 
+def cancellation_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return cancellation_summary(t.customer_orders, t.runner_orders)
+
+
 def customer_order_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_order_gaps(Tables(spark, base_dir).customer_orders)
 

@@ -37,3 +37,15 @@ MONTHLY_UNIQUE_ORDERS_EXACT = """
 SELECT CAST(date_trunc('month', order_time) AS DATE) AS month, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS unique_orders
 FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1
 """
+
+CANCELLATION_SUMMARY = "WITH" + _PARSED + """,
+firsts AS (SELECT order_id, MIN(order_time) AS order_time FROM customer_orders GROUP BY order_id)
+SELECT CAST(date_trunc('week', f.order_time) AS DATE) AS week_start,
+       CASE WHEN p.cancellation IS NULL THEN 'Unknown'
+            WHEN p.cancellation IN ('Restaurant Cancellation', 'Customer Cancellation') THEN p.cancellation
+            ELSE 'Customer note' END AS reason,
+       CAST(COUNT(*) AS BIGINT) AS cancelled_orders
+FROM parsed p JOIN firsts f ON p.order_id = f.order_id
+WHERE NOT p.delivered
+GROUP BY 1, 2
+"""

@@ -10,7 +10,8 @@ from tests.support import assert_same_bag, duckdb_rows
 @pytest.mark.parametrize("job,sql", [
     (trends.runner_weekly_performance_job, S.RUNNER_WEEKLY_PERFORMANCE),
     (trends.customer_order_gaps_job, S.CUSTOMER_ORDER_GAPS),
-], ids=["runner_weekly_performance", "customer_order_gaps"])
+    (trends.cancellation_summary_job, S.CANCELLATION_SUMMARY),
+], ids=["runner_weekly_performance", "customer_order_gaps", "cancellation_summary"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)

@@ -280,3 +280,12 @@ def test_dictionary_beyond_its_bound_keeps_mentioned_ids(spark, t):
                            mentioned=[(t.lines, "exclusions"), (t.lines, "extras")])
     with pytest.raises(Exception, match="exceeds 3 entries"):
         spark.range(1).select(too_small).collect()
+
+
+def test_rating_quarantine(spark, t, scratch_dir):
+    import os
+    accepted = ratings.validate_submissions(t.submissions, t.trips, scratch_dir)
+    assert accepted.count() == 9  # twelve submissions, one exact repeat, two rejected
+    quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    assert sorted((r.order_id, r.rating, r.reason) for r in quarantine.collect()) == [
+        (8, 6, "bad_rating"), (9, 5, "not_delivered")]

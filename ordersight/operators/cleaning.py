@@ -54,6 +54,19 @@ def delivered_order_ids(runner_orders: DataFrame) -> DataFrame:
     return runner_orders.where(holds_value("pickup_time")).select("order_id")
 
 
+def one_row_per_order(runner_orders: DataFrame) -> DataFrame:
+    """Trip rows folded to one row per ``order_id``.
+
+    Rows sharing an order id are copies; the fold keeps the greatest row, so the
+    result is deterministic even if copies ever differed. A maximum of a struct runs as
+    a hash aggregate with map-side folding, unlike a first-row deduplication over text
+    columns, which Spark plans as a sort-based aggregate.
+    """
+    rest = [c for c in runner_orders.columns if c != "order_id"]
+    folded = runner_orders.groupBy("order_id").agg(F.max(F.struct(*rest)).alias("_trip"))
+    return folded.select("order_id", *[F.col(f"_trip.{c}").alias(c) for c in rest])
+
+
 def clean_trips(runner_orders: DataFrame) -> DataFrame:
     """One typed row per ``order_id``.
 
@@ -61,7 +74,7 @@ def clean_trips(runner_orders: DataFrame) -> DataFrame:
     ``pickup_ts``, ``distance_km`` and ``duration_min`` are NULL where the text does not
     parse; ``cancellation`` placeholders become NULL.
     """
-    one_per_order = runner_orders.dropDuplicates(["order_id"])
+    one_per_order = one_row_per_order(runner_orders)
     return one_per_order.select(
         "order_id",
         "runner_id",

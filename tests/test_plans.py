@@ -97,3 +97,28 @@ def test_hot_keys_fold_before_the_shuffle(spark, sf001, job):
     children = hash_exchange_children(plan_text(job(spark, sf001)))
     assert children
     assert all("Aggregate" in child for child in children), children
+
+
+def test_lookup_beyond_its_bound_joins_by_shuffle(spark, sf001):
+    from ordersight.sources.tables import broadcast_if_small, read_table
+
+    purchases, menu = read_table(spark, sf001, "purchases"), read_table(spark, sf001, "menu")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan_text(purchases.join(broadcast_if_small(menu, max_rows=1000), "product_id"))
+        large = plan_text(purchases.join(broadcast_if_small(menu, max_rows=10), "product_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_spreading_only_touches_thin_inputs(spark, sf001):
+    from ordersight.sources.tables import read_table, spread_thin_input
+
+    wanted = spark.sparkContext.defaultParallelism
+    thin = read_table(spark, sf001, "customer_orders")
+    assert spread_thin_input(thin).rdd.getNumPartitions() == wanted
+    wide = thin.repartition(wanted * 2)
+    assert spread_thin_input(wide) is wide

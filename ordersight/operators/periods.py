@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.functions import clock_minutes_between, elapsed_minutes_between
+
 
 def count_by_period(df: DataFrame, period: Column, name: str, value: str | None = None,
                     distinct: bool = False, alias: str = "count") -> DataFrame:
@@ -23,3 +25,17 @@ def count_by_period(df: DataFrame, period: Column, name: str, value: str | None
         )
     counted = F.count(value) if value else F.count(F.lit(1))
     return keyed.groupBy(name).agg(counted.alias(alias))
+
+
+def with_minutes_between(df: DataFrame, start: str, end: str, mode: str = "clock", alias: str = "minutes") -> DataFrame:
+    """Adds the wait from ``start`` to ``end`` in minutes as ``alias``.
+
+    ``mode="clock"`` counts minute boundaries crossed (both times truncated to the
+    minute); ``mode="elapsed"`` counts whole elapsed minutes (seconds / 60, rounded
+    down). Both work on zoneless timestamps without consulting the session time zone.
+    """
+    if mode == "clock":
+        return df.withColumn(alias, clock_minutes_between(start, end))
+    if mode == "elapsed":
+        return df.withColumn(alias, elapsed_minutes_between(start, end))
+    raise ValueError(f"mode must be 'clock' or 'elapsed', not {mode!r}")

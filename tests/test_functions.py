@@ -90,3 +90,12 @@ def test_round_ratio_is_exact(spark):
     got = [tuple(r) for r in df.select(round_ratio("a", "b", 0), round_ratio("a", "b", 2)).collect()]
     assert got == [(19.0, 18.5), (-19.0, -18.5), (1.0, 0.67), (0.0, 0.33), (0.0, 0.01),
                    (25714285714286.0, 25714285714285.71), (0.0, 0.0), (None, None), (None, None)]
+
+
+def test_with_minutes_between(spark):
+    from ordersight.operators.periods import with_minutes_between
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2020, 1, 1, 10, 0, 50), dt.datetime(2020, 1, 1, 10, 10, 10))], "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
+    assert with_minutes_between(df, "a", "b").collect()[0].minutes == 10
+    assert with_minutes_between(df, "a", "b", mode="elapsed").collect()[0].minutes == 9

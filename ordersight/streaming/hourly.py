@@ -28,14 +28,18 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_hourly_volume(lines_stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        compact_every: int | None = None) -> StreamingQuery:
     """Start the stream: each micro-batch's hourly counts land in their own partition.
 
     With ``available_now`` the query processes what has arrived and stops; otherwise it
-    runs on ``processing_time`` triggers until stopped.
+    runs on ``processing_time`` triggers until stopped. With ``compact_every`` the
+    batches are folded into a snapshot after every that many batches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(hourly_counts(batch), table_dir, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_hourly_volume(batch.sparkSession, table_dir)
 
     writer = lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:

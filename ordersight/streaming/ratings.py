@@ -23,10 +23,17 @@ TABLE_SCHEMA = "order_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ"
 
 
 def start_rating_upserts(submissions_stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream: each batch's latest valid rating per order lands in its partition."""
+                         available_now: bool = True, processing_time: str | None = None,
+                         compact_every: int | None = None) -> StreamingQuery:
+    """Start the stream: each batch's latest valid rating per order lands in its partition.
+
+    With ``compact_every`` the batches are folded into a snapshot after every that many
+    batches.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(latest_valid(batch), table_dir, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_ratings(batch.sparkSession, table_dir)
 
     writer = submissions_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:

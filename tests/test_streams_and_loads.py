@@ -116,3 +116,19 @@ def test_rating_compaction(spark, sf001, scratch_dir):
     ratings.compact_ratings(spark, table)
     write_batch_partition(latest_valid(older), table, 1)
     assert bag(ratings.current_ratings(spark, table)) == bag(latest_valid(subs))
+
+
+def test_stream_with_scheduled_compaction(spark, sf001, scratch_dir):
+    lines = read_table(spark, sf001, "customer_orders")
+    source = os.path.join(scratch_dir, "in")
+    table = os.path.join(source, "customer_orders.parquet")
+    out, checkpoint = os.path.join(scratch_dir, "hourly"), os.path.join(scratch_dir, "ckpt")
+    first, second, third = lines.randomSplit([1.0, 1.0, 1.0], seed=11)
+    first.write.parquet(table)
+    for more in (second, third, None):
+        stream = read_table_stream(spark, source, "customer_orders")
+        hourly.start_hourly_volume(stream, out, checkpoint, compact_every=2).awaitTermination()
+        if more is not None:
+            more.write.mode("append").parquet(table)
+    assert os.path.isdir(out + "_snapshots")
+    assert bag(hourly.hourly_volume(spark, out)) == bag(hourly.hourly_counts(lines))

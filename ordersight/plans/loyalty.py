@@ -228,6 +228,24 @@ def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: Dat
     )
 
 
+def member_conversion(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member: first visit, join date, days from first visit to joining (negative
+    when they joined before ever buying) and purchases made before joining.
+
+    Purchases fold per (customer, day) first, so a heavy buyer reaches the membership
+    join as one row per day; members who never bought have a NULL first visit and 0
+    purchases before joining.
+    """
+    days = purchases.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    joined = members.join(days, "customer_id", "left")
+    return joined.groupBy("customer_id", "join_date").agg(
+        F.min("order_date").alias("first_visit"),
+        F.datediff(F.col("join_date"), F.min("order_date")).alias("days_to_join"),
+        F.coalesce(F.sum(F.when(F.col("order_date") < F.col("join_date"), F.col("_n"))), F.lit(0))
+        .cast("bigint").alias("purchases_before_join"),
+    ).select("customer_id", "join_date", "first_visit", "days_to_join", "purchases_before_join")
+
+
 # Jobs: read the tables under a base folder and run one analysis.
 
 def sales_enriched_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,6 +322,11 @@ def promo_points_first_week_job(spark: SparkSession, base_dir: str) -> DataFrame
     return promo_points_first_week(t.purchases, t.menu, t.members)
 
 
+def member_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return member_conversion(t.purchases, t.members)
+
+
 def customer_loyalty_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return customer_loyalty_profile(t.purchases, t.menu, t.members)

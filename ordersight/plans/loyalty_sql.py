@@ -168,3 +168,12 @@ SELECT COALESCE(c.customer_id, mb.customer_id) AS customer_id,
        c.last_visit
 FROM per_customer c FULL OUTER JOIN members mb ON c.customer_id = mb.customer_id
 """
+
+MEMBER_CONVERSION = """
+SELECT mb.customer_id, mb.join_date,
+       MIN(p.order_date) AS first_visit,
+       CAST(mb.join_date - MIN(p.order_date) AS INTEGER) AS days_to_join,
+       CAST(COUNT(CASE WHEN p.order_date < mb.join_date THEN 1 END) AS BIGINT) AS purchases_before_join
+FROM members mb LEFT JOIN purchases p ON p.customer_id = mb.customer_id
+GROUP BY mb.customer_id, mb.join_date
+"""

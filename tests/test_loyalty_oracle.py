@@ -23,6 +23,7 @@ CASES = [
     (L.promo_points_job, S.PROMO_POINTS),
     (L.promo_points_first_week_job, S.PROMO_POINTS_FIRST_WEEK),
     (L.customer_loyalty_profile_job, S.CUSTOMER_LOYALTY_PROFILE),
+    (L.member_conversion_job, S.MEMBER_CONVERSION),
 ]
 
 

@@ -6,6 +6,8 @@ import pytest
 
 # Job (module, function) and the columns it returns, in order.
 SCHEMAS = [
+    ("ordersight.plans.loyalty", "member_conversion_job",
+     "customer_id string, join_date date, first_visit date, days_to_join int, purchases_before_join bigint"),
     ("ordersight.plans.loyalty", "sales_enriched_job",
      "customer_id string, order_date date, product_id bigint, product_name string, price int, join_date date"),
     ("ordersight.plans.loyalty", "customer_spend_job",

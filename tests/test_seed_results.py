@@ -289,3 +289,9 @@ def test_rating_quarantine(spark, t, scratch_dir):
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
     assert sorted((r.order_id, r.rating, r.reason) for r in quarantine.collect()) == [
         (8, 6, "bad_rating"), (9, 5, "not_delivered")]
+
+
+def test_member_conversion(t):
+    got = {r.customer_id: (r.first_visit, r.days_to_join, r.purchases_before_join)
+           for r in loyalty.member_conversion(t.purchases, t.members).collect()}
+    assert got == {"A": (D(2021, 1, 1), 6, 2), "B": (D(2021, 1, 1), 8, 3)}

@@ -13,8 +13,6 @@ puts it. All work is done by DataFrame functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +40,12 @@ def shingle_list(words: Column) -> Column:
 
 def simhash(shingles: Column) -> Column:
     """Bit i is set where most shingle hashes have it set; a repeated shingle weighs more."""
-    def majority(i: int) -> Column:
-        ones = F.size(F.filter(shingles, lambda s: s.bitwiseAND(F.lit(1 << i if i < 63 else -(1 << 63))) != 0))
-        return F.when(2 * ones > F.size(shingles), F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(F.lit(0).cast("long"))
+    def with_bit(found: Column, bit: Column) -> Column:
+        ones = F.size(F.filter(shingles, lambda s: F.getbit(s, bit) == 1))
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        return F.when(2 * ones > F.size(shingles), found.bitwiseOR(one)).otherwise(found)
 
-    return reduce(lambda a, b: a.bitwiseOR(b), [majority(i) for i in range(64)])
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
 
 
 def _block(fingerprint: Column, first: int, bits: int) -> Column:
@@ -99,7 +98,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
     )
     windows = stored(
         documents.select("doc_id", "text").join(spots, "doc_id").distinct()
-        .select("doc_id", "spots", shingle_list(word_list(F.col("text"))).alias("shingles"))
+        .select("doc_id", "spots", word_list(F.col("text")).alias("words"))  # a lambda must not split the text anew
+        .select("doc_id", "spots", shingle_list(F.col("words")).alias("shingles"))
         .select("doc_id", "shingles", F.explode("spots").alias("spot"))
         .select("doc_id", "spot.*", F.slice("shingles", F.col("spot.start") + 1, F.col("spot.n_words") - WIDTH + 1).alias("shingles"))
         .withColumn("fingerprint", simhash(F.col("shingles"))), "windows",

@@ -49,3 +49,8 @@ def in_shards(rows: DataFrame, key: str, width: int, *then: Column | str) -> Dat
     """
     shard = F.coalesce(F.floor(F.col(key) / width), F.lit(-1)).cast("long")
     return rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", key, *then)
+
+
+def one_task_per_file(manifest: DataFrame) -> DataFrame:
+    """The manifest's rows spread over as many tasks as files, which Spark would merge for being short."""
+    return manifest.repartition(max(1, manifest.count()), "name")

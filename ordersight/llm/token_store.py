@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersight.llm.files import Output, in_shards, open_folder
+from ordersight.llm.files import Output, in_shards, one_task_per_file, open_folder
 from ordersight.llm.storage import fresh_dir, read_input
 from ordersight.llm.token_cache import token_cache, vocabulary
 
@@ -176,7 +176,7 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)`` of every stored document, from the files."""
-    return manifest.select("name", "before").repartition("name").mapInArrow(
+    return one_task_per_file(manifest.select("name", "before")).mapInArrow(
         lambda batches: _read(batches, folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.files import Output, in_shards, open_folder
+from ordersight.llm.files import Output, in_shards, one_task_per_file, open_folder
 from ordersight.llm.storage import fresh_dir, read_input
 
 SHARD_WIDTH = 2048
@@ -140,7 +140,7 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
     """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of every record in the files."""
-    return manifest.select("name").repartition("name").mapInArrow(
+    return one_task_per_file(manifest.select("name")).mapInArrow(
         lambda batches: _read(batches, folder),
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 

@@ -10,27 +10,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int_div(a: Column, b: Column) -> Column:
-    """Integral division of bigints (Spark's ``div``): exact over the whole 64-bit range."""
-    return F.call_function("div", a, b)
-
-
 def round_ratio(numerator, denominator, digits: int = 0) -> Column:
     """``numerator / denominator`` rounded to ``digits`` places, halves away from zero.
 
-    Both operands are integers (bigint columns) and the denominator is positive. The
-    quotient is formed with integer arithmetic, so a true half is never missed because
-    of a binary fraction. Returns a double; NULL when either input is NULL or the
-    denominator is not positive.
+    Both operands are whole numbers (bigint or decimal) and the denominator is positive.
+    The quotient is formed with exact decimals of up to 38 digits, so a true half is never
+    missed because of a binary fraction and large sums do not overflow. Returns a double;
+    NULL when either input is NULL or the denominator is not positive.
     """
-    num = _col(numerator).cast("bigint")
-    den = _col(denominator).cast("bigint")
+    num = _col(numerator).cast("decimal(30,0)")
+    den = _col(denominator).cast("decimal(30,0)")
     scale = 10 ** digits
-    magnitude = _int_div(F.abs(num) * (2 * scale) + den, den * 2)
-    value = F.when(num < 0, -magnitude).otherwise(magnitude).cast("double") / F.lit(float(scale))
-    return F.when(den > 0, value)
+    doubled = F.abs(num) * F.lit(2 * scale) + den
+    step = F.when(den > 0, den * F.lit(2))
+    magnitude = ((doubled - doubled % step) / step).cast("double") / F.lit(float(scale))
+    return F.when(num < 0, -magnitude).otherwise(magnitude)
 
 
 def scaled_units(decimal_value, scale: int = 6) -> Column:
-    """A decimal with at most ``scale`` places as an exact bigint count of 10**-scale units."""
-    return (_col(decimal_value) * F.lit(10 ** scale)).cast("bigint")
+    """A decimal with at most ``scale`` places as an exact whole count (a decimal) of 10**-scale units."""
+    return (_col(decimal_value) * F.lit(10 ** scale)).cast("decimal(20,0)")

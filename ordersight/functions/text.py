@@ -16,8 +16,8 @@ PLACEHOLDERS = ("", "null")
 # string (Java's $ would also accept a trailing line break).
 _ASCII_DIGITS = r"\A[0-9]+\z"
 # The same rule over a whole list: a comma-delimited token of ASCII digits with only
-# spaces around it. At most 18 digits, so every match fits a bigint.
-_ID_TOKEN = r"(?:\A|,) *([0-9]{1,18}) *(?=,|\z)"
+# spaces around it.
+_ID_TOKEN = r"(?:\A|,) *([0-9]+) *(?=,|\z)"
 # Pickup times are sent as yyyy-MM-dd HH:mm:ss.
 _PICKUP_FORMAT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -48,7 +48,7 @@ def ascii_id(token) -> Column:
 def id_list(c, known: Column | None = None) -> Column:
     """The ids of an id list in text order, repeats kept; never NULL.
 
-    Tokens that are not ASCII digits (after trimming spaces) are dropped. With
+    Tokens that are not ASCII digits (after trimming spaces) or exceed a bigint are dropped. With
     ``known`` (a map column keyed by id, e.g. from
     :func:`ordersight.operators.lookups.dictionary`), ids that are not keys of the map
     are dropped too. The ids come from one regular-expression pass and an array cast,
@@ -56,7 +56,7 @@ def id_list(c, known: Column | None = None) -> Column:
     """
     c = _col(c)
     ids = F.coalesce(
-        F.regexp_extract_all(c, F.lit(_ID_TOKEN), 1).cast("array<bigint>"),
+        F.array_compact(F.regexp_extract_all(c, F.lit(_ID_TOKEN), 1).try_cast("array<bigint>")),
         F.array().cast("array<bigint>"),
     )
     if known is not None:

@@ -111,7 +111,7 @@ def pair_items(lines: DataFrame, recipes: DataFrame, known: Column) -> DataFrame
     line adds a unit. Built without gathering lines: one scan explodes both lists (a
     line with nothing listed still gives a row, so every pair appears), partial
     aggregation folds them per (order, pizza, topping), and each pair then holds at
-    most one entry per distinct id it mentions before the recipe arithmetic runs
+    most one entry per distinct known id it mentions before the recipe arithmetic runs
     inside its row.
     """
     keys = ["order_id", "pizza_id"]
@@ -125,8 +125,9 @@ def pair_items(lines: DataFrame, recipes: DataFrame, known: Column) -> DataFrame
         F.coalesce(F.max(is_id & (F.col("kind") == "exclusion")), F.lit(False)).alias("excluded"),
     )
     entry = F.struct(F.col("topping_id"), F.col("extra_qty"), F.col("excluded"))
-    per_pair = per_id.groupBy(*keys).agg(
-        F.collect_list(F.when(F.col("topping_id").isNotNull(), entry)).alias("_mentions")
+    named = F.coalesce(F.map_contains_key(F.col("_known"), F.col("topping_id")), F.lit(False))
+    per_pair = per_id.withColumn("_known", known).withColumn("_named", named).groupBy(*keys).agg(
+        F.collect_list(F.when(F.col("_named"), entry)).alias("_mentions")
     )
     joined = per_pair.join(recipe_items(recipes, known), "pizza_id", "left").withColumn("_known", known)
     mentions = F.col("_mentions")
@@ -134,7 +135,7 @@ def pair_items(lines: DataFrame, recipes: DataFrame, known: Column) -> DataFrame
     base = F.array_except(F.coalesce(F.col("recipe_ids"), F.array().cast("array<bigint>")), excluded_ids)
     extra_map = F.map_from_entries(
         F.transform(
-            F.filter(mentions, lambda m: (m["extra_qty"] > 0) & F.map_contains_key(F.col("_known"), m["topping_id"])),
+            F.filter(mentions, lambda m: m["extra_qty"] > 0),
             lambda m: F.struct(m["topping_id"], m["extra_qty"]),
         )
     )

@@ -1,48 +1,20 @@
-"""Id-to-name dictionaries from small reference tables.
+"""Id-to-name dictionaries from reference tables.
 
 Per-line outputs (labels, cleaned id arrays, ingredient strings) need a line's ids
 checked and named without regrouping the line. The reference table is folded into one
 map value by an uncorrelated scalar subquery: Spark runs it once and every task reads
 the value, the same path a broadcast takes, and no shuffle or join touches the lines.
-
-The map is bounded. A table within the bound is folded whole. Beyond it, only the ids
-the data actually mentions are kept (a semi join against the distinct mentioned ids),
-and the fold still refuses to build a map past the bound.
+The map holds the whole table, so it suits reference lists such as a kitchen's toppings,
+which do not grow with the orders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions import id_list
-from ordersight.sources.tables import LOOKUP_MAX_ROWS, fits_broadcast
-
-
-def mentioned_ids(sources: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Distinct ids (column ``id``) named by the id-list text columns of ``sources``."""
-    frames = [df.select(F.explode(id_list(column)).alias("id")) for df, column in sources]
-    union = frames[0]
-    for more in frames[1:]:
-        union = union.unionByName(more)
-    return union.distinct()
-
-
-def dictionary(df: DataFrame, key: str, value: str, max_entries: int = LOOKUP_MAX_ROWS,
-               mentioned: Sequence[tuple[DataFrame, str]] = ()) -> Column:
-    """A ``map<key, value>`` column of ``df``'s rows (keys must be unique).
 
-    When ``df`` holds more than ``max_entries`` rows and ``mentioned`` names id-list
-    columns, only keys mentioned there are kept. The subquery raises an error instead
-    of building a map of more than ``max_entries`` entries.
-    """
-    table = df.where(F.col(key).isNotNull())
-    if mentioned and not fits_broadcast(table, max_entries, cache_key=f"dictionary:{table.semanticHash()}"):
-        table = table.join(mentioned_ids(mentioned).withColumnRenamed("id", key), key, "left_semi")
+def dictionary(df: DataFrame, key: str, value: str) -> Column:
+    """A ``map<key, value>`` column of ``df``'s rows (keys must be unique; NULL keys are left out)."""
     entries = F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value))))
-    guarded = F.when(F.count(F.lit(1)) <= max_entries, entries).otherwise(
-        F.raise_error(F.lit(f"reference table exceeds {max_entries} entries"))
-    )
-    return table.agg(guarded.alias("dictionary")).scalar()
+    return df.where(F.col(key).isNotNull()).agg(entries.alias("dictionary")).scalar()

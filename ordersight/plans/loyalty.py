@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.operators.pricing import is_bonus_product, points
+from ordersight.operators.pricing import BONUS_PRODUCT_ID, POINTS_PER_DOLLAR, is_bonus_product, points
 from ordersight.operators.ranking import keep_max, keep_min, relative_to_anchor, top_one, top_per_group
 from ordersight.sources.tables import Tables
 
@@ -152,23 +152,26 @@ def pre_member_spend(purchases: DataFrame, menu: DataFrame, members: DataFrame)
     )
 
 
-def sale_points(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Points per purchase row: 10 per dollar, doubled for the bonus product."""
+def sale_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER_DOLLAR,
+                bonus_product_id: int = BONUS_PRODUCT_ID) -> DataFrame:
+    """Points per purchase row: ``rate`` per dollar, doubled for the bonus product."""
     return purchases.join(menu.select("product_id", "price"), "product_id", "left").select(
         "customer_id",
         "order_date",
         "product_id",
-        points(F.col("price"), is_bonus_product(F.col("product_id"))).alias("points"),
+        points(F.col("price"), is_bonus_product(F.col("product_id"), bonus_product_id), rate).alias("points"),
     )
 
 
-def loyalty_points(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER_DOLLAR,
+                   bonus_product_id: int = BONUS_PRODUCT_ID) -> DataFrame:
     """Points per customer, members or not; NULL when nothing is priced."""
-    return sale_points(purchases, menu).groupBy("customer_id").agg(F.sum("points").alias("total_points"))
+    return sale_points(purchases, menu, rate, bonus_product_id).groupBy("customer_id").agg(F.sum("points").alias("total_points"))
 
 
-def _promo_total(purchases: DataFrame, menu: DataFrame, members: DataFrame, promo_day) -> DataFrame:
-    start, end = PROMO_PERIOD
+def _promo_total(purchases: DataFrame, menu: DataFrame, members: DataFrame, promo_day,
+                 period: tuple[dt.date, dt.date]) -> DataFrame:
+    start, end = period
     in_period = purchases.where(F.col("order_date").between(F.lit(start), F.lit(end)))
     priced = (
         in_period.groupBy("customer_id", "order_date", "product_id")
@@ -183,21 +186,23 @@ def _promo_total(purchases: DataFrame, menu: DataFrame, members: DataFrame, prom
 
 
 def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
-                 promo_week: tuple[dt.date, dt.date] = PROMO_WEEK) -> DataFrame:
+                 promo_week: tuple[dt.date, dt.date] = PROMO_WEEK,
+                 period: tuple[dt.date, dt.date] = PROMO_PERIOD) -> DataFrame:
     """Members' points for the promotion period with one fixed double-points week.
 
     Purchases before joining count; the bonus product and the promotion week each
     double the points, never both.
     """
     week = F.col("order_date").between(F.lit(promo_week[0]), F.lit(promo_week[1]))
-    return _promo_total(purchases, menu, members, week)
+    return _promo_total(purchases, menu, members, week, period)
 
 
 def promo_points_first_week(purchases: DataFrame, menu: DataFrame, members: DataFrame,
-                            window_days: int = MEMBER_WINDOW_DAYS) -> DataFrame:
+                            window_days: int = MEMBER_WINDOW_DAYS,
+                            period: tuple[dt.date, dt.date] = PROMO_PERIOD) -> DataFrame:
     """As :func:`promo_points`, but doubled in each member's own first ``window_days`` days."""
     own = F.col("order_date").between(F.col("join_date"), F.date_add(F.col("join_date"), window_days - 1))
-    return _promo_total(purchases, menu, members, own)
+    return _promo_total(purchases, menu, members, own, period)
 
 
 def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -92,8 +92,8 @@ def customer_product_mix(lines: DataFrame, runner_orders: DataFrame, names: Data
 
 def largest_deliveries(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Delivered orders with the most lines, ties kept."""
-    sizes = lines_of_delivered(lines, runner_orders).groupBy("order_id").agg(F.count(F.lit(1)).alias("delivered"))
-    return keep_max(sizes, "delivered")
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("delivered"))
+    return keep_max(lines_of_delivered(sizes, runner_orders), "delivered")
 
 
 def change_counts(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def revenue_with_extras(lines: DataFrame, runner_orders: DataFrame, prices: Data
     Extras on an unpriced pizza are still charged. One row; NULL only when nothing at
     all is charged.
     """
-    known = dictionary(toppings, "topping_id", "topping_name", mentioned=[(lines, "extras")])
+    known = dictionary(toppings, "topping_id", "topping_name")
     texts = (
         lines_of_delivered(lines, runner_orders)
         .groupBy("pizza_id", "extras")
@@ -84,6 +84,26 @@ def revenue_with_extras(lines: DataFrame, runner_orders: DataFrame, prices: Data
     )
 
 
+def revenue_with_surcharges(lines: DataFrame, runner_orders: DataFrame, prices: DataFrame, toppings: DataFrame,
+                            surcharges: DataFrame, extra_fee: str = EXTRA_FEE) -> DataFrame:
+    """Delivered revenue plus each extra topping's own surcharge, or ``extra_fee`` where it has none.
+
+    Lines of equal pizza and extras are counted before their extras are spread out. Extras
+    on an unpriced pizza are still charged. One row; NULL only when nothing is charged.
+    """
+    texts = (
+        lines_of_delivered(lines, runner_orders).groupBy("pizza_id", "extras").agg(F.count(F.lit(1)).alias("copies"))
+    )
+    base = texts.join(prices, "pizza_id").agg(F.sum(F.col("price") * F.col("copies")).alias("charge"))
+    extras = (
+        explode_tokens(texts, "extras", ["copies"])
+        .groupBy(F.col("token_id").alias("topping_id")).agg(F.sum("copies").alias("copies"))
+        .join(toppings, "topping_id").join(surcharges, "topping_id", "left")
+        .agg(F.sum(F.coalesce(F.col("surcharge"), _money(extra_fee)) * F.col("copies")).alias("charge"))
+    )
+    return base.unionAll(extras).agg(F.sum("charge").cast("decimal(22,2)").alias("earnings"))
+
+
 def _extra_rows(lines: DataFrame) -> DataFrame:
     return explode_tokens(lines, "extras", list(LINE_COLUMNS), keep_empty=True).withColumnRenamed("token", "value")
 
@@ -121,7 +141,7 @@ def line_prices(lines: DataFrame, prices: DataFrame, toppings: DataFrame, extra_
     """Per line: base price, ``extra_fee`` per known extra id (or the id's override), and
     their total. ``line_total`` is NULL when the pizza has no price.
     """
-    known = dictionary(toppings, "topping_id", "topping_name", mentioned=[(lines, "extras")])
+    known = dictionary(toppings, "topping_id", "topping_name")
     priced = lines.join(prices, "pizza_id", "left").withColumn("_known", known)
     extras = _extras_charge(id_list("extras", F.col("_known")), extra_fee, fee_overrides).cast("decimal(12,2)")
     return priced.select(
@@ -172,6 +192,11 @@ def revenue_with_extras_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_with_extras(t.customer_orders, t.runner_orders, t.pizza_prices, t.pizza_toppings)
 
 
+def revenue_with_extras_overrides_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue_with_surcharges(t.customer_orders, t.runner_orders, t.pizza_prices, t.pizza_toppings, t.topping_surcharges)
+
+
 def extra_charges_listed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return extra_charges_listed(Tables(spark, base_dir).customer_orders)
 
@@ -182,7 +207,7 @@ def extra_charges_any_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_prices_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return line_prices(t.spread("customer_orders"), t.pizza_prices, t.pizza_toppings)
+    return line_prices(t.customer_orders, t.pizza_prices, t.pizza_toppings)
 
 
 def net_profit_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,6 +54,20 @@ SELECT CAST(CASE WHEN base.s IS NULL AND extra_count.n = 0 THEN NULL
 FROM base, extra_count
 """
 
+REVENUE_WITH_EXTRAS_OVERRIDES = "WITH" + _DELIVERED + "," + _EXTRA_ROWS + """,
+charges AS (
+  SELECT COALESCE(s.surcharge, 1.00) AS charge FROM extra_rows e
+  JOIN delivered d ON e.order_id = d.order_id
+  JOIN pizza_toppings t ON t.topping_id = e.vid
+  LEFT JOIN topping_surcharges s ON s.topping_id = e.vid
+  UNION ALL
+  SELECT p.price FROM customer_orders c
+  JOIN delivered d ON c.order_id = d.order_id
+  JOIN pizza_prices p ON c.pizza_id = p.pizza_id
+)
+SELECT CAST(SUM(charge) AS DECIMAL(22,2)) AS earnings FROM charges
+"""
+
 EXTRA_CHARGES_LISTED = "WITH" + _EXTRA_ROWS + """
 SELECT order_id, customer_id, pizza_id, exclusions, extras, order_time, position, value,
        CAST(CASE WHEN vid = 5 THEN 2 WHEN vid IN (1, 2, 3, 4, 6, 7, 8, 9, 10, 11, 12) THEN 1 ELSE 0 END

@@ -26,6 +26,7 @@ RAW_SCHEMAS: dict[str, str] = {
     "pizza_recipes": "pizza_id BIGINT, toppings STRING",
     "pizza_toppings": "topping_id BIGINT, topping_name STRING",
     "pizza_prices": "pizza_id BIGINT, price DECIMAL(12,2)",
+    "topping_surcharges": "topping_id BIGINT, surcharge DECIMAL(12,2)",
     "rating_submissions": "order_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ",
 }
 
@@ -47,6 +48,3 @@ DELIVERY_TABLES = (
     "pizza_prices",
     "rating_submissions",
 )
-# Small reference tables of fixed size; joins against them may broadcast.
-LOOKUP_TABLES = ("menu", "pizza_names", "pizza_recipes", "pizza_toppings", "pizza_prices")
-

@@ -10,15 +10,11 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordersight.schemas import LOOKUP_TABLES, RAW_SCHEMAS
+from ordersight.schemas import RAW_SCHEMAS
 
-# Largest lookup table that joins may broadcast. The lookups are fixed-size reference
-# tables (tens of rows); the bound only guards against a feed that suddenly grows.
-LOOKUP_MAX_ROWS = 100_000
-
-_size_checks: dict[tuple[int, str, int], bool] = {}
+# Streams take a file however old it is; Spark's default skips those a week older than the newest.
+MAX_FILE_AGE = "36500d"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -36,79 +32,27 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
 
     A file-stream source accepts a folder or a glob. Wrapping the last character of the
     table path in a one-character class turns it into a glob that matches exactly that
-    path, whether the table is one file or a folder of part files.
+    path, whether the table is one file or a folder of part files. Files of any age are
+    read, so the stream remembers every file; move read files out of the folder with the
+    source's ``cleanSource`` option when their number grows too large.
     """
     path = table_path(base_dir, name)
     glob = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(glob)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, cache_key: str | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check costs little even on a large
-    input. Results may be cached under ``cache_key`` for the life of the session.
-    """
-    key = (id(df.sparkSession), cache_key, max_rows) if cache_key else None
-    if key is not None and key in _size_checks:
-        return _size_checks[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _size_checks[key] = small
-    return small
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, cache_key: str | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is within ``max_rows``.
-
-    Beyond the bound the frame is returned unmarked and Spark plans a shuffle join
-    (or adaptive execution converts it at run time if it turns out small).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows, cache_key) else df
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over the cluster when it arrives in too few partitions.
-
-    A table stored as a few large row groups scans as a few tasks; per-row text work on
-    it would then use a few cores. When the scan has fewer partitions than the
-    cluster's default parallelism, the rows are spread evenly first. A large input
-    already has more partitions than cores and is returned untouched, with no shuffle.
-    """
-    wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
-
-
 class Tables:
-    """The raw tables under one base folder.
-
-    ``get(name)`` reads a table; lookups (menu and the pizza tables) come back marked
-    for broadcast after a bounded size check. ``spread(name)`` is for jobs whose cost is
-    per-row text parsing (see :func:`spread_thin_input`).
-    """
+    """The raw tables under one base folder, as attributes. Spark broadcasts a lookup by its size in bytes."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
 
     def get(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.base_dir, name)
-        if name in LOOKUP_TABLES:
-            return broadcast_if_small(df, cache_key=table_path(self.base_dir, name))
-        return df
-
-    def spread(self, name: str) -> DataFrame:
-        """A fact table for per-row lambda work, spread over the cluster if it scans thin.
-
-        Worth it only where each row runs higher-order functions (which Spark
-        interprets); code-generated per-row work is cheaper than the extra shuffle.
-        """
-        return spread_thin_input(self.get(name))
+        return read_table(self.spark, self.base_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:

@@ -72,4 +72,5 @@ def hourly_volume_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table_stream(spark, base_dir, "customer_orders"), table_dir, posixpath.join(out, "checkpoint")
     )
     query.awaitTermination()
+    compact_hourly_volume(spark, table_dir)
     return hourly_volume(spark, table_dir)

@@ -67,4 +67,5 @@ def rating_stream_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table_stream(spark, base_dir, "rating_submissions"), table_dir, posixpath.join(out, "checkpoint")
     )
     query.awaitTermination()
+    compact_ratings(spark, table_dir)
     return current_ratings(spark, table_dir)

@@ -1,6 +1,6 @@
 """A small worked example with hand-checked answers.
 
-The rows are made up for the tests: three loyalty customers and ten pizza orders,
+The rows are made up for the tests: three loyalty customers and six pizza orders,
 small enough to check by eye. Dirty spellings are deliberate: '', 'null' and NULL
 placeholders, units in text, ids in text.
 """
@@ -18,47 +18,42 @@ T = dt.datetime
 
 def purchases(spark: SparkSession, extra: list | None = None) -> DataFrame:
     rows = [
-        ("A", D(2021, 1, 1), 1), ("A", D(2021, 1, 1), 2), ("A", D(2021, 1, 7), 2),
-        ("A", D(2021, 1, 10), 3), ("A", D(2021, 1, 11), 3), ("A", D(2021, 1, 11), 3),
-        ("B", D(2021, 1, 1), 2), ("B", D(2021, 1, 2), 2), ("B", D(2021, 1, 4), 1),
-        ("B", D(2021, 1, 11), 1), ("B", D(2021, 1, 16), 3), ("B", D(2021, 2, 1), 3),
-        ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 7), 3),
+        ("P", D(2021, 1, 2), 2), ("P", D(2021, 1, 2), 3), ("P", D(2021, 1, 6), 1), ("P", D(2021, 1, 8), 1),
+        ("P", D(2021, 1, 13), 2), ("Q", D(2021, 1, 3), 2), ("Q", D(2021, 1, 5), 1), ("Q", D(2021, 1, 5), 3),
+        ("Q", D(2021, 1, 12), 2), ("Q", D(2021, 1, 30), 3), ("Q", D(2021, 2, 3), 1), ("R", D(2021, 1, 4), 3),
+        ("R", D(2021, 1, 4), 3), ("R", D(2021, 1, 9), 3),
     ]
     return spark.createDataFrame(rows + (extra or []), "customer_id STRING, order_date DATE, product_id BIGINT")
 
 
 def menu(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
-        [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)],
+        [(1, "gyoza", 8), (2, "laksa", 14), (3, "mochi", 5)],
         "product_id BIGINT, product_name STRING, price INT",
     )
 
 
 def members(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([("A", D(2021, 1, 7)), ("B", D(2021, 1, 9))], "customer_id STRING, join_date DATE")
+    return spark.createDataFrame([("P", D(2021, 1, 6)), ("Q", D(2021, 1, 12))], "customer_id STRING, join_date DATE")
 
 
 def runners(spark: SparkSession, extra: list | None = None) -> DataFrame:
-    rows = [(1, D(2021, 1, 1)), (2, D(2021, 1, 3)), (3, D(2021, 1, 8)), (4, D(2021, 1, 15))]
+    rows = [(1, D(2021, 1, 2)), (2, D(2021, 1, 5)), (3, D(2021, 1, 5)), (4, D(2021, 1, 16))]
     return spark.createDataFrame(rows + (extra or []), "runner_id BIGINT, registration_date DATE")
 
 
 def customer_orders(spark: SparkSession, extra: list | None = None) -> DataFrame:
     rows = [
-        (1, 101, 1, "", "", T(2020, 1, 1, 18, 5, 2)),
-        (2, 101, 1, "", "", T(2020, 1, 1, 19, 0, 52)),
-        (3, 102, 1, "", "", T(2020, 1, 2, 23, 51, 23)),
-        (3, 102, 2, "", None, T(2020, 1, 2, 23, 51, 23)),
-        (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)),
-        (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)),
-        (4, 103, 2, "4", "", T(2020, 1, 4, 13, 23, 46)),
-        (5, 104, 1, "null", "1", T(2020, 1, 8, 21, 0, 29)),
-        (6, 101, 2, "null", "null", T(2020, 1, 8, 21, 3, 13)),
-        (7, 105, 2, "null", "1", T(2020, 1, 8, 21, 20, 29)),
-        (8, 102, 1, "null", "null", T(2020, 1, 9, 23, 54, 33)),
-        (9, 103, 1, "4", "1, 5", T(2020, 1, 10, 11, 22, 59)),
-        (10, 104, 1, "null", "null", T(2020, 1, 11, 18, 34, 49)),
-        (10, 104, 1, "2, 6", "1, 4", T(2020, 1, 11, 18, 34, 49)),
+        (31, 501, 1, "", "", T(2021, 3, 1, 12, 10, 0)),
+        (32, 502, 2, "null", None, T(2021, 3, 1, 12, 40, 30)),
+        (32, 502, 1, "3", "", T(2021, 3, 1, 12, 40, 30)),
+        (33, 501, 1, "3", "6, 6", T(2021, 3, 2, 18, 5, 0)),
+        (33, 501, 1, "3", "6, 6", T(2021, 3, 2, 18, 5, 0)),
+        (33, 501, 2, "", "", T(2021, 3, 2, 18, 5, 0)),
+        (34, 503, 2, None, "1", T(2021, 3, 5, 18, 20, 0)),
+        (35, 502, 1, "5, 7", "2", T(2021, 3, 5, 20, 0, 0)),
+        (36, 504, 2, "", "null", T(2021, 3, 6, 20, 15, 10)),
+        (36, 504, 2, "4", "8, 1", T(2021, 3, 6, 20, 15, 10)),
     ]
     return spark.createDataFrame(
         rows + (extra or []),
@@ -68,16 +63,12 @@ def customer_orders(spark: SparkSession, extra: list | None = None) -> DataFrame
 
 def runner_orders(spark: SparkSession, extra: list | None = None) -> DataFrame:
     rows = [
-        (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
-        (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", ""),
-        (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None),
-        (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
-        (5, 3, "2020-01-08 21:10:57", "10", "15", None),
-        (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-        (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null"),
-        (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null"),
-        (9, 2, "null", "null", "null", "Customer Cancellation"),
-        (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
+        (31, 1, "2021-03-01 12:22:00", "6km", "18 minutes", ""),
+        (32, 1, "2021-03-01 13:00:30", "7.5 km", "25mins", None),
+        (33, 2, "2021-03-02 18:15:00", "12", "30", "null"),
+        (34, 2, "2021-03-05 18:44:00", "9km", "20 mins", ""),
+        (35, 3, "null", "null", "null", "Customer Cancellation"),
+        (36, 3, "2021-03-06 20:35:10", "4.2km", "12minutes", None),
     ]
     return spark.createDataFrame(
         rows + (extra or []),
@@ -86,32 +77,34 @@ def runner_orders(spark: SparkSession, extra: list | None = None) -> DataFrame:
 
 
 def pizza_names(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")], "pizza_id BIGINT, pizza_name STRING")
+    return spark.createDataFrame([(1, "Smokehouse"), (2, "Garden")], "pizza_id BIGINT, pizza_name STRING")
 
 
 def pizza_recipes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
-        [(1, "1, 2, 3, 4, 5, 6, 8, 10"), (2, "4, 6, 7, 9, 11, 12")], "pizza_id BIGINT, toppings STRING"
+        [(1, "1, 3, 5, 7"), (2, "2, 4, 5")], "pizza_id BIGINT, toppings STRING"
     )
 
 
 def pizza_toppings(spark: SparkSession) -> DataFrame:
-    names = ["Bacon", "BBQ Sauce", "Beef", "Cheese", "Chicken", "Mushrooms", "Onions", "Pepperoni",
-             "Peppers", "Salami", "Tomatoes", "Tomato Sauce"]
+    names = ["Ham", "basil", "Onion Jam", "Olives", "Mozzarella", "Corn", "Chili", "Rocket"]
     return spark.createDataFrame(list(enumerate(names, start=1)), "topping_id BIGINT, topping_name STRING")
 
 
 def pizza_prices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(1, Decimal("12.00")), (2, Decimal("10.00"))], "pizza_id BIGINT, price DECIMAL(12,2)")
+    return spark.createDataFrame([(1, Decimal("11.50")), (2, Decimal("9.00"))], "pizza_id BIGINT, price DECIMAL(12,2)")
 
 
 def rating_submissions(spark: SparkSession) -> DataFrame:
-    # Made up for the test: one rating per delivered order, plus an older edit, a
-    # repeat, an out-of-range rating and one for an order that was cancelled.
+    # Made up for the test: an edited rating that was sent twice, one out of range and one
+    # for an order that was cancelled.
     rows = [
-        (1, 2, T(2020, 1, 2, 9, 0, 0)), (2, 3, T(2020, 1, 2, 9, 0, 0)), (3, 4, T(2020, 1, 4, 9, 0, 0)),
-        (4, 1, T(2020, 1, 5, 8, 0, 0)), (4, 5, T(2020, 1, 5, 9, 0, 0)), (4, 5, T(2020, 1, 5, 9, 0, 0)),
-        (5, 1, T(2020, 1, 9, 9, 0, 0)), (7, 3, T(2020, 1, 9, 9, 0, 0)), (8, 4, T(2020, 1, 11, 9, 0, 0)),
-        (8, 6, T(2020, 1, 12, 9, 0, 0)), (10, 1, T(2020, 1, 12, 9, 0, 0)), (9, 5, T(2020, 1, 12, 9, 0, 0)),
+        (31, 4, T(2021, 3, 2, 9, 0, 0)), (32, 2, T(2021, 3, 2, 9, 0, 0)), (32, 5, T(2021, 3, 3, 9, 0, 0)),
+        (32, 5, T(2021, 3, 3, 9, 0, 0)), (33, 3, T(2021, 3, 3, 8, 0, 0)), (34, 9, T(2021, 3, 6, 9, 0, 0)),
+        (35, 4, T(2021, 3, 6, 9, 0, 0)), (36, 1, T(2021, 3, 7, 9, 0, 0)),
     ]
     return spark.createDataFrame(rows, "order_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ")
+
+
+def topping_surcharges(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(1, Decimal("2.00")), (8, Decimal("0.00"))], "topping_id BIGINT, surcharge DECIMAL(12,2)")

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "menu", "members", "purchases", "runners", "customer_orders", "runner_orders",
-    "pizza_names", "pizza_recipes", "pizza_toppings", "pizza_prices", "rating_submissions",
+    "pizza_names", "pizza_recipes", "pizza_toppings", "pizza_prices", "topping_surcharges", "rating_submissions",
 )
 
 

@@ -37,7 +37,7 @@ def ids_by_hand(text):
     out = []
     for token in text.split(","):
         token = token.strip(" ")
-        if token and all("0" <= ch <= "9" for ch in token) and len(token) <= 18:
+        if token and all("0" <= ch <= "9" for ch in token) and int(token) < 2**63:
             out.append(int(token))
     return out
 

@@ -89,6 +89,7 @@ def hash_exchange_children(text: str) -> list[str]:
 
 @pytest.mark.parametrize("job", [
     delivery.pickup_wait_job, orders.deliveries_per_runner_job, loyalty.customer_spend_job,
+    orders.largest_deliveries_job,
     loyalty.pre_member_spend_job, ingredients.ingredient_lists_job, ingredients.top_extras_job,
 ], ids=lambda j: j.__name__)
 def test_hot_keys_fold_before_the_shuffle(spark, sf001, job):
@@ -99,26 +100,18 @@ def test_hot_keys_fold_before_the_shuffle(spark, sf001, job):
     assert all("Aggregate" in child for child in children), children
 
 
-def test_lookup_beyond_its_bound_joins_by_shuffle(spark, sf001):
-    from ordersight.sources.tables import broadcast_if_small, read_table
-
-    purchases, menu = read_table(spark, sf001, "purchases"), read_table(spark, sf001, "menu")
+def test_spark_decides_on_broadcasts_by_size(spark, sf001):
+    """A lookup is not marked for broadcast, so one that outgrows Spark's bound joins by shuffle."""
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    small = plan_text(loyalty.customer_spend_job(spark, sf001))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = plan_text(purchases.join(broadcast_if_small(menu, max_rows=1000), "product_id"))
-        large = plan_text(purchases.join(broadcast_if_small(menu, max_rows=10), "product_id"))
+        large = plan_text(loyalty.customer_spend_job(spark, sf001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
 
 
-def test_spreading_only_touches_thin_inputs(spark, sf001):
-    from ordersight.sources.tables import read_table, spread_thin_input
-
-    wanted = spark.sparkContext.defaultParallelism
-    thin = read_table(spark, sf001, "customer_orders")
-    assert spread_thin_input(thin).rdd.getNumPartitions() == wanted
-    wide = thin.repartition(wanted * 2)
-    assert spread_thin_input(wide) is wide
+def test_no_line_is_dealt_out_again(spark, sf001):
+    assert "RoundRobin" not in plan_text(ingredients.ingredient_lists_job(spark, sf001))

@@ -42,189 +42,201 @@ def as_dict(df):
 
 
 def test_loyalty_totals(t):
-    assert as_dict(loyalty.customer_spend(t.purchases, t.menu)) == {"A": 76, "B": 74, "C": 36}
-    assert as_dict(loyalty.visit_days(t.purchases)) == {"A": 4, "B": 6, "C": 2}
-    assert as_dict(loyalty.loyalty_points(t.purchases, t.menu)) == {"A": 860, "B": 940, "C": 360}
-    assert as_dict(loyalty.promo_points(t.purchases, t.menu, t.members)) == {"A": 1370, "B": 820}
-    assert as_dict(loyalty.promo_points_first_week(t.purchases, t.menu, t.members)) == {"A": 1370, "B": 820}
-    assert as_dict(loyalty.pre_member_spend(t.purchases, t.menu, t.members)) == {"A": (2, 25), "B": (3, 40)}
+    assert as_dict(loyalty.customer_spend(t.purchases, t.menu)) == {"P": 49, "Q": 54, "R": 15}
+    assert as_dict(loyalty.visit_days(t.purchases)) == {"P": 4, "Q": 5, "R": 2}
+    assert as_dict(loyalty.loyalty_points(t.purchases, t.menu)) == {"P": 650, "Q": 700, "R": 150}
+    assert as_dict(loyalty.promo_points(t.purchases, t.menu, t.members)) == {"P": 790, "Q": 680}
+    assert as_dict(loyalty.promo_points_first_week(t.purchases, t.menu, t.members)) == {"P": 650, "Q": 680}
+    assert as_dict(loyalty.pre_member_spend(t.purchases, t.menu, t.members)) == {"P": (2, 19), "Q": (3, 27)}
+
+
+def test_loyalty_settings(t):
+    # Five points a dollar, with laksa as the bonus product.
+    assert as_dict(loyalty.loyalty_points(t.purchases, t.menu, rate=5, bonus_product_id=2)) == {"P": 385, "Q": 410, "R": 75}
+    february = (D(2021, 2, 1), D(2021, 2, 28))
+    assert as_dict(loyalty.promo_points(t.purchases, t.menu, t.members, period=february)) == {"Q": 160}
 
 
 def test_loyalty_favourites(t):
     assert rows(loyalty.first_purchases(t.purchases, t.menu)) == [
-        ("A", "curry"), ("A", "sushi"), ("B", "curry"), ("C", "ramen")]
-    assert rows(loyalty.best_seller(t.purchases, t.menu)) == [("ramen", 8)]
-    assert rows(loyalty.best_sellers_with_ties(t.purchases, t.menu)) == [("ramen", 8)]
+        ("P", "laksa"), ("P", "mochi"), ("Q", "laksa"), ("R", "mochi")]
+    assert rows(loyalty.best_seller(t.purchases, t.menu)) == [("mochi", 6)]
+    assert rows(loyalty.best_sellers_with_ties(t.purchases, t.menu)) == [("mochi", 6)]
     assert rows(loyalty.customer_favourites(t.purchases, t.menu)) == [
-        ("A", "ramen", 3), ("B", "curry", 2), ("B", "ramen", 2), ("B", "sushi", 2), ("C", "ramen", 3)]
+        ("P", "gyoza", 2), ("P", "laksa", 2), ("Q", "gyoza", 2), ("Q", "laksa", 2), ("Q", "mochi", 2), ("R", "mochi", 3)]
 
 
 def test_membership_windows(t):
     assert rows(loyalty.first_member_purchases(t.purchases, t.menu, t.members)) == [
-        ("A", D(2021, 1, 7), "curry"), ("B", D(2021, 1, 11), "sushi")]
+        ("P", D(2021, 1, 6), "gyoza"), ("Q", D(2021, 1, 12), "laksa")]
     assert rows(loyalty.pre_member_products(t.purchases, t.menu, t.members)) == [
-        ("A", "curry"), ("A", "sushi"), ("B", "curry"), ("B", "sushi")]
+        ("P", "laksa"), ("P", "mochi"), ("Q", "gyoza"), ("Q", "laksa"), ("Q", "mochi")]
     assert rows(loyalty.pre_member_products_latest(t.purchases, t.menu, t.members)) == [
-        ("A", D(2021, 1, 1), "curry"), ("A", D(2021, 1, 1), "sushi"), ("B", D(2021, 1, 4), "sushi")]
+        ("P", D(2021, 1, 2), "laksa"), ("P", D(2021, 1, 2), "mochi"), ("Q", D(2021, 1, 5), "gyoza"), ("Q", D(2021, 1, 5), "mochi")]
 
 
 def test_loyalty_edge_cases(spark):
     menu, members = seed.menu(spark), seed.members(spark)
-    # A buys ramen on 2021-01-14: inside the fixed promotion week, outside A's own.
-    ramen = seed.purchases(spark, [("A", D(2021, 1, 14), 3)])
-    assert as_dict(loyalty.promo_points(ramen, menu, members))["A"] == 1370 + 240
-    assert as_dict(loyalty.promo_points_first_week(ramen, menu, members))["A"] == 1370 + 120
-    # B buys curry on 2021-01-15: inside B's own first week only.
-    curry = seed.purchases(spark, [("B", D(2021, 1, 15), 2)])
-    assert as_dict(loyalty.promo_points(curry, menu, members))["B"] == 820 + 150
-    assert as_dict(loyalty.promo_points_first_week(curry, menu, members))["B"] == 820 + 300
-    # A second identical curry on A's join day repeats the row.
-    twice = seed.purchases(spark, [("A", D(2021, 1, 7), 2)])
-    assert rows(loyalty.first_member_purchases(twice, menu, members)).count(("A", D(2021, 1, 7), "curry")) == 2
-    # C buys four curries: curry ties ramen; the single best seller is the smaller name.
-    tie = seed.purchases(spark, [("C", D(2021, 1, 8), 2)] * 4)
-    assert rows(loyalty.best_seller(tie, menu)) == [("curry", 8)]
-    assert rows(loyalty.best_sellers_with_ties(tie, menu)) == [("curry", 8), ("ramen", 8)]
+    # P buys laksa on 2021-01-14: inside the fixed promotion week, outside P's own.
+    laksa = seed.purchases(spark, [("P", D(2021, 1, 14), 2)])
+    assert as_dict(loyalty.promo_points(laksa, menu, members))["P"] == 790 + 280
+    assert as_dict(loyalty.promo_points_first_week(laksa, menu, members))["P"] == 650 + 140
+    # Q buys mochi on 2021-01-15: inside Q's own first week only.
+    mochi = seed.purchases(spark, [("Q", D(2021, 1, 15), 3)])
+    assert as_dict(loyalty.promo_points(mochi, menu, members))["Q"] == 680 + 50
+    assert as_dict(loyalty.promo_points_first_week(mochi, menu, members))["Q"] == 680 + 100
+    # A second identical gyoza on P's join day repeats the row.
+    twice = seed.purchases(spark, [("P", D(2021, 1, 6), 1)])
+    assert rows(loyalty.first_member_purchases(twice, menu, members)).count(("P", D(2021, 1, 6), "gyoza")) == 2
+    # R buys two laksa: laksa ties mochi; the single best seller is the smaller name.
+    tie = seed.purchases(spark, [("R", D(2021, 1, 8), 2)] * 2)
+    assert rows(loyalty.best_seller(tie, menu)) == [("laksa", 6)]
+    assert rows(loyalty.best_sellers_with_ties(tie, menu)) == [("laksa", 6), ("mochi", 6)]
     # A product missing from the menu keeps the sale and adds nothing.
-    unknown = seed.purchases(spark, [("A", D(2021, 1, 20), 99), ("A", D(2021, 1, 20), None)])
-    assert loyalty.enrich_sales(unknown, menu, members).count() == 17
-    assert as_dict(loyalty.customer_spend(unknown, menu))["A"] == 76
+    unknown = seed.purchases(spark, [("P", D(2021, 1, 20), 99), ("P", D(2021, 1, 20), None)])
+    assert loyalty.enrich_sales(unknown, menu, members).count() == 16
+    assert as_dict(loyalty.customer_spend(unknown, menu))["P"] == 49
 
 
 def test_order_counts(t):
-    assert rows(orders.items_ordered(t.lines)) == [(14,)]
-    assert rows(orders.unique_orders(t.lines)) == [(10,)]
-    assert as_dict(orders.deliveries_per_runner(t.trips)) == {1: 4, 2: 3, 3: 1}
-    assert as_dict(orders.delivered_per_product(t.lines, t.trips, t.names)) == {"Meatlovers": 9, "Vegetarian": 3}
-    assert rows(orders.largest_deliveries(t.lines, t.trips)) == [(4, 3)]
-    assert as_dict(orders.change_counts(t.lines, t.trips)) == {
-        101: (0, 2), 102: (0, 3), 103: (3, 0), 104: (2, 1), 105: (1, 0)}
-    assert rows(orders.fully_customised(t.lines, t.trips)) == [(1,)]
+    assert rows(orders.items_ordered(t.lines)) == [(10,)]
+    assert rows(orders.unique_orders(t.lines)) == [(6,)]
+    assert as_dict(orders.deliveries_per_runner(t.trips)) == {1: 2, 2: 2, 3: 1}
+    assert as_dict(orders.delivered_per_product(t.lines, t.trips, t.names)) == {"Smokehouse": 4, "Garden": 5}
+    assert rows(orders.largest_deliveries(t.lines, t.trips)) == [(33, 3)]
+    assert as_dict(orders.change_counts(t.lines, t.trips)) == {501: (2, 2), 502: (1, 1), 503: (1, 0), 504: (1, 1)}
+    assert rows(orders.fully_customised(t.lines, t.trips)) == [(3,)]
 
 
 def test_product_mix(t):
     assert rows(orders.customer_product_mix(t.lines, t.trips, t.names)) == [
-        (101, "Meatlovers", 2), (102, "Meatlovers", 2), (102, "Vegetarian", 1), (103, "Meatlovers", 2),
-        (103, "Vegetarian", 1), (104, "Meatlovers", 3), (105, "Vegetarian", 1)]
+        (501, "Garden", 1), (501, "Smokehouse", 3), (502, "Garden", 1), (502, "Smokehouse", 1), (503, "Garden", 1), (504, "Garden", 2)]
     everything = as_dict(orders.customer_product_mix(t.lines, t.trips, t.names, delivered_only=False)
                          .selectExpr("concat(customer_id, pizza_name)", "ordered"))
-    assert everything["103Meatlovers"] == 3 and everything["101Vegetarian"] == 1
+    assert everything["502Smokehouse"] == 2 and everything["501Garden"] == 1
 
 
 def test_volumes(t):
-    assert as_dict(orders.hourly_volume(t.lines)) == {11: 1, 13: 3, 18: 3, 19: 1, 21: 3, 23: 3}
-    assert as_dict(orders.weekday_volume(t.lines)) == {"Wed": 5, "Thu": 3, "Fri": 1, "Sat": 5}
-    assert as_dict(orders.weekday_order_volume(t.lines)) == {"Wed": 5, "Thu": 2, "Fri": 1, "Sat": 2}
+    assert as_dict(orders.hourly_volume(t.lines)) == {12: 3, 18: 4, 20: 3}
+    assert as_dict(orders.weekday_volume(t.lines)) == {"Mon": 3, "Tue": 3, "Fri": 2, "Sat": 2}
+    assert as_dict(orders.weekday_order_volume(t.lines)) == {"Mon": 2, "Tue": 1, "Fri": 2, "Sat": 1}
 
 
 def test_signups(t, spark):
-    expected = {D(2021, 1, 1): 2, D(2021, 1, 8): 1, D(2021, 1, 15): 1}
-    assert as_dict(delivery.weekly_signups(t.runners)) == expected
-    assert as_dict(delivery.weekly_signups_anchored(t.runners)) == expected
+    assert as_dict(delivery.weekly_signups(t.runners)) == {D(2021, 1, 1): 1, D(2021, 1, 8): 2, D(2021, 1, 15): 1}
+    assert as_dict(delivery.weekly_signups_anchored(t.runners)) == {D(2021, 1, 1): 3, D(2021, 1, 15): 1}
     # A Monday sign-up: labelled by that week's Friday, or by the anchored period start.
     monday = seed.runners(spark, [(5, D(2021, 1, 4))])
-    assert as_dict(delivery.weekly_signups(monday))[D(2021, 1, 8)] == 2
-    assert as_dict(delivery.weekly_signups_anchored(monday))[D(2021, 1, 1)] == 3
+    assert as_dict(delivery.weekly_signups(monday))[D(2021, 1, 8)] == 3
+    assert as_dict(delivery.weekly_signups_anchored(monday))[D(2021, 1, 1)] == 4
 
 
 def test_waits(t):
-    assert as_dict(delivery.pickup_wait(t.lines, t.trips)) == {1: 16.0, 2: 24.0, 3: 10.0}
-    assert as_dict(delivery.pickup_wait(t.lines, t.trips, grain="order")) == {1: 14.0, 2: 20.0, 3: 10.0}
-    assert as_dict(delivery.pickup_wait(t.lines, t.trips, minutes="elapsed")) == {1: 15.0, 2: 23.0, 3: 10.0}
-    assert as_dict(delivery.prep_time_by_size(t.lines, t.trips)) == {1: 12.0, 2: 19.0, 3: 30.0}
+    assert as_dict(delivery.pickup_wait(t.lines, t.trips)) == {1: 17.0, 2: 14.0, 3: 20.0}
+    assert as_dict(delivery.pickup_wait(t.lines, t.trips, grain="order")) == {1: 16.0, 2: 17.0, 3: 20.0}
+    assert as_dict(delivery.pickup_wait(t.lines, t.trips, minutes="elapsed")) == {1: 17.0, 2: 14.0, 3: 20.0}
+    assert as_dict(delivery.prep_time_by_size(t.lines, t.trips)) == {1: 18.0, 2: 20.0, 3: 10.0}
 
 
 def test_distances_and_speeds(t):
-    assert as_dict(delivery.customer_distance(t.lines, t.trips)) == {
-        101: 20.0, 102: 16.73, 103: 23.4, 104: 10.0, 105: 25.0}
-    assert as_dict(delivery.customer_distance(t.lines, t.trips, grain="order"))[102] == 18.4
-    assert rows(delivery.duration_spread(t.trips)) == [(30,)]
+    assert as_dict(delivery.customer_distance(t.lines, t.trips)) == {501: 10.5, 502: 7.5, 503: 9.0, 504: 4.2}
+    assert as_dict(delivery.customer_distance(t.lines, t.trips, grain="order"))[501] == 9.0
+    assert rows(delivery.duration_spread(t.trips)) == [(18,)]
     speeds = {r.order_id: r.speed_km_per_hour for r in delivery.delivery_speed(t.trips).collect()}
-    assert speeds == {1: 37.5, 2: 44.44, 3: 40.2, 4: 35.1, 5: 40.0, 7: 60.0, 8: 93.6, 10: 60.0}
-    assert as_dict(delivery.success_rate(t.trips)) == {1: 100.0, 2: 75.0, 3: 50.0}
+    assert speeds == {31: 20.0, 32: 18.0, 33: 24.0, 34: 27.0, 36: 21.0}
+    assert as_dict(delivery.success_rate(t.trips)) == {1: 100.0, 2: 100.0, 3: 50.0}
 
 
 def test_trip_edge_cases(spark):
     lines = seed.customer_orders(spark)
-    # Runner 4 gets one cancelled order; a trip with an unreadable distance and zero duration.
-    trips = seed.runner_orders(spark, [(11, 4, "null", "null", "null", "Customer Cancellation"),
-                                       (12, 3, "2020-01-12 10:00:00", "far", "0", "")])
+    # Runner 4 gets one cancelled order; one trip has an unreadable distance and zero
+    # duration, another a distance far beyond any real one.
+    trips = seed.runner_orders(spark, [(41, 4, "null", "null", "null", "Customer Cancellation"),
+                                       (42, 3, "2021-03-07 10:00:00", "far", "0", ""),
+                                       (43, 3, "2021-03-07 11:00:00", "999999999km", "1", "")])
     assert as_dict(delivery.success_rate(trips))[4] == 0.0
     assert 4 not in as_dict(orders.deliveries_per_runner(trips))
     speeds = {r.order_id: r.speed_km_per_hour for r in delivery.delivery_speed(trips).collect()}
-    assert speeds[12] is None
-    assert {r.order_id for r in delivery.trips_unparsed(trips).collect()} == {12}
-    assert delivery.delivery_report(lines, trips, seed.rating_submissions(spark)).count() == 8
+    assert speeds[42] is None and speeds[43] == 59999999940.0
+    assert {r.order_id for r in delivery.trips_unparsed(trips).collect()} == {42}
+    assert delivery.delivery_report(lines, trips, seed.rating_submissions(spark)).count() == 5
+
+
+def test_ratio_of_huge_sums(spark):
+    from ordersight.functions.numeric import round_ratio
+    # A customer with 100 billion lines of 10 km each.
+    got = spark.range(1).select(round_ratio(F.lit(Decimal(10**18)), F.lit(Decimal(10**17)), 2)).first()[0]
+    assert got == 10.0
 
 
 def test_ingredient_lists(t):
     standard = as_dict(ingredients.standard_ingredients(t.recipes, t.names, t.toppings).select("pizza_name", "toppings"))
-    assert standard["Meatlovers"] == "Bacon, BBQ Sauce, Beef, Cheese, Chicken, Mushrooms, Pepperoni, Salami"
-    assert rows(ingredients.top_extras(t.lines, t.toppings)) == [("Bacon", 4)]
-    assert rows(ingredients.top_exclusions(t.lines, t.toppings)) == [("Cheese", 4)]
+    assert standard["Smokehouse"] == "Ham, Onion Jam, Mozzarella, Chili"  # in recipe order
+    assert rows(ingredients.top_extras(t.lines, t.toppings)) == [("Corn", 4)]
+    assert rows(ingredients.top_exclusions(t.lines, t.toppings)) == [("Onion Jam", 3)]
     labels = Counter(r.toppings for r in ingredients.line_labels(t.lines, t.names, t.toppings).collect())
-    assert sum(labels.values()) == 14
-    assert labels["Meatlovers - Exclude Cheese"] == 2
-    assert labels["Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Cheese"] == 1
+    assert sum(labels.values()) == 10
+    assert labels["Smokehouse - Exclude Onion Jam"] == 1
+    assert labels["Smokehouse - Exclude Onion Jam - Extra Corn"] == 2
     merged = ingredients.ingredient_lists(t.lines, t.recipes, t.toppings)
-    assert merged.count() == 12
-    assert merged.where("order_id = 10").collect()[0].ingredient == "2xBacon, Beef, 2xCheese, Chicken, Pepperoni, Salami"
+    assert merged.count() == 8
+    assert merged.where("order_id = 33 and pizza_id = 1").collect()[0].ingredient == "Chili, 4xCorn, Ham, Mozzarella"
     per_line = ingredients.ingredient_lists_per_line(t.lines, t.recipes, t.names, t.toppings)
-    assert per_line.count() == 14
-    assert sorted(r.ingredient for r in per_line.where("order_id = 10").collect()) == [
-        "Meatlovers: 2xBacon, Beef, 2xCheese, Chicken, Pepperoni, Salami",
-        "Meatlovers: Bacon, BBQ Sauce, Beef, Cheese, Chicken, Mushrooms, Pepperoni, Salami"]
+    assert per_line.count() == 10
+    assert sorted(r.ingredient for r in per_line.where("order_id = 33").collect()) == [
+        "Garden: basil, Mozzarella, Olives", "Smokehouse: Chili, 2xCorn, Ham, Mozzarella", "Smokehouse: Chili, 2xCorn, Ham, Mozzarella"]
 
 
 def test_ingredient_usage(t):
     merged = as_dict(ingredients.ingredient_usage(t.lines, t.trips, t.recipes, t.toppings))
-    assert sum(merged.values()) == 74
-    assert merged["Bacon"] == 10 and merged["Cheese"] == 9 and merged["BBQ Sauce"] == 6 and merged["Onions"] == 3
+    assert merged == {"Ham": 5, "basil": 4, "Onion Jam": 1, "Olives": 3, "Mozzarella": 7, "Corn": 4, "Chili": 3, "Rocket": 1}
     per_line = as_dict(ingredients.ingredient_usage_per_line(t.lines, t.trips, t.recipes, t.toppings))
-    assert sum(per_line.values()) == 89
-    assert per_line["Bacon"] == 12 and per_line["Mushrooms"] == 11 and per_line["Cheese"] == 10
+    assert per_line == {"Ham": 6, "basil": 5, "Onion Jam": 1, "Olives": 4, "Mozzarella": 9, "Corn": 4, "Chili": 4, "Rocket": 1}
 
 
 def test_ingredient_edge_cases(spark):
     recipes, names, toppings = seed.pizza_recipes(spark), seed.pizza_names(spark), seed.pizza_toppings(spark)
     T = dt.datetime(2020, 2, 1, 12, 0, 0)
-    # Made up for the test: a lone Meatlovers with a repeated extra, one that excludes
-    # and adds the same topping, one with NULL exclusions and junk or unknown extras.
+    # Made up for the test: a lone Smokehouse with a repeated extra, one that excludes and
+    # adds the same topping, two with junk or unknown extras and one with a 19-digit id.
     lines = spark.createDataFrame(
-        [(20, 1, 1, "", "1, 1", T), (21, 1, 1, "4", "4", T), (22, 1, 1, None, "abc", T), (23, 1, 1, None, "13", T)],
+        [(20, 1, 1, "", "1, 1", T), (21, 1, 1, "5", "5", T), (22, 1, 1, None, "abc", T), (23, 1, 1, None, "13", T),
+         (24, 1, 1, None, "0000000000000000001, 99999999999999999999", T)],
         "order_id BIGINT, customer_id BIGINT, pizza_id BIGINT, exclusions STRING, extras STRING, order_time TIMESTAMP_NTZ",
     )
     lists = as_dict(ingredients.ingredient_lists(lines, recipes, toppings).select("order_id", "ingredient"))
-    assert lists[20].startswith("3xBacon, ")
-    assert lists[21].count("Cheese") == 1
-    assert lists[22] == lists[23] == "Bacon, BBQ Sauce, Beef, Cheese, Chicken, Mushrooms, Pepperoni, Salami"
+    assert "3xHam" in lists[20] and "2xHam" in lists[24]
+    assert lists[21].count("Mozzarella") == 1
+    assert lists[22] == lists[23] == "Chili, Ham, Mozzarella, Onion Jam"
     labels = as_dict(ingredients.line_labels(lines, names, toppings).select("order_id", "toppings"))
-    assert labels[20] == "Meatlovers - Extra Bacon"
-    assert labels[22] == labels[23] == "Meatlovers"
+    assert labels[20] == labels[24] == "Smokehouse - Extra Ham"
+    assert labels[22] == labels[23] == "Smokehouse"
     listed = pricing.extra_charges_listed(lines)
     assert {r.value: r.additional_cost for r in listed.where("order_id in (22, 23)").collect()} == {"abc": 0, "13": 0}
     charged = pricing.extra_charges_any(lines)
     assert {r.value: r.additional_cost for r in charged.where("order_id in (22, 23)").collect()} == {"abc": 1, "13": 1}
 
 
-def test_pricing(t):
-    assert rows(pricing.revenue(t.lines, t.trips, t.prices)) == [(Decimal("138.00"),)]
-    assert rows(pricing.revenue_with_extras(t.lines, t.trips, t.prices, t.toppings)) == [(Decimal("142.00"),)]
+def test_pricing(t, spark):
+    assert rows(pricing.revenue(t.lines, t.trips, t.prices)) == [(Decimal("91.00"),)]
+    assert rows(pricing.revenue_with_extras(t.lines, t.trips, t.prices, t.toppings)) == [(Decimal("98.00"),)]
+    # Ham costs 2.00, rocket nothing and the other extras 1.00.
+    own = pricing.revenue_with_surcharges(t.lines, t.trips, t.prices, t.toppings, seed.topping_surcharges(spark))
+    assert rows(own) == [(Decimal("99.00"),)]
     listed = pricing.extra_charges_listed(t.lines)
-    assert listed.count() == 16 and sum(r.additional_cost for r in listed.collect()) == 7
+    assert listed.count() == 13 and sum(r.additional_cost for r in listed.collect()) == 8
     assert rows(pricing.net_profit(t.lines, t.trips, t.prices)) == [
-        (Decimal("138.00"), Decimal("43.56"), Decimal("94.44"))]
+        (Decimal("91.00"), Decimal("11.61"), Decimal("79.39"))]
 
 
 def test_ratings(t):
     sample = as_dict(ratings.order_ratings_sample(t.trips).select("order_id", "rating"))
-    assert sample == {1: 2, 2: 3, 3: 4, 4: 5, 5: 1, 7: 3, 8: 4, 10: 1}
+    assert sample == {31: 2, 32: 3, 33: 4, 34: 5, 36: 2}
     rated = {r.order_id: r.rating for r in ratings.order_ratings(t.submissions, t.trips).collect()}
-    assert rated == {1: 2, 2: 3, 3: 4, 4: 5, 5: 1, 7: 3, 8: 4, 10: 1}
-    report = {r.order_id: (r.wait_min, r.pizza_count, r.rating)
+    assert rated == {31: 4, 32: 5, 33: 3, 36: 1}  # order 34 has no valid rating
+    report = {r.order_id: (r.wait_min, r.pizza_count)
               for r in delivery.delivery_report(t.lines, t.trips, t.submissions).collect()}
-    assert [report[o][0] for o in (1, 2, 3, 4, 5, 7, 8, 10)] == [10, 10, 21, 30, 10, 10, 21, 16]
-    assert [report[o][1] for o in (1, 2, 3, 4, 5, 7, 8, 10)] == [1, 1, 2, 3, 1, 1, 1, 2]
+    assert report == {31: (12, 1), 32: (20, 2), 33: (10, 3), 34: (24, 1), 36: (20, 2)}
 
 
 def test_empty_inputs(spark, t):
@@ -240,10 +252,10 @@ def test_empty_inputs(spark, t):
 
 
 def test_fee_overrides(t):
-    charged = pricing.revenue_with_extras(t.lines, t.trips, t.prices, t.toppings, fee_overrides={4: "2.00"})
-    assert rows(charged) == [(Decimal("143.00"),)]
-    priced = pricing.line_prices(t.lines, t.prices, t.toppings, fee_overrides={4: "2.00"})
-    assert sorted(r.extras_charge for r in priced.where("order_id = 10").collect()) == [Decimal("0.00"), Decimal("3.00")]
+    charged = pricing.revenue_with_extras(t.lines, t.trips, t.prices, t.toppings, fee_overrides={1: "2.00"})
+    assert rows(charged) == [(Decimal("100.00"),)]
+    priced = pricing.line_prices(t.lines, t.prices, t.toppings, fee_overrides={1: "2.00"})
+    assert sorted(r.extras_charge for r in priced.where("order_id = 36").collect()) == [Decimal("0.00"), Decimal("3.00")]
 
 
 def test_top_per_group_methods(spark):
@@ -268,30 +280,23 @@ def test_ordered_list(spark):
     assert by_name == {1: "a, B, b", 2: "x"}
 
 
-def test_dictionary_beyond_its_bound_keeps_mentioned_ids(spark, t):
-    from ordersight.operators.lookups import dictionary
-    # Twelve toppings but a bound of eight: only the ids the lines mention are kept.
-    known = dictionary(t.toppings, "topping_id", "topping_name", max_entries=8,
-                       mentioned=[(t.lines, "exclusions"), (t.lines, "extras")])
-    got = spark.range(1).select(known.alias("m")).collect()[0].m
-    assert got == {1: "Bacon", 2: "BBQ Sauce", 4: "Cheese", 5: "Chicken", 6: "Mushrooms"}
-    # A bound below even the mentioned ids refuses to build the map.
-    too_small = dictionary(t.toppings, "topping_id", "topping_name", max_entries=3,
-                           mentioned=[(t.lines, "exclusions"), (t.lines, "extras")])
-    with pytest.raises(Exception, match="exceeds 3 entries"):
-        spark.range(1).select(too_small).collect()
+def test_a_large_topping_table_is_no_limit(spark, t):
+    # Made up for the test: 100,001 toppings, of which the lines use eight.
+    many = t.toppings.unionByName(spark.range(100, 100_093).selectExpr("id AS topping_id", "concat('Topping ', id) AS topping_name"))
+    labels = Counter(r.toppings for r in ingredients.line_labels(t.lines, t.names, many).collect())
+    assert labels["Smokehouse - Exclude Onion Jam - Extra Corn"] == 2
 
 
 def test_rating_quarantine(spark, t, scratch_dir):
     import os
     accepted = ratings.validate_submissions(t.submissions, t.trips, scratch_dir)
-    assert accepted.count() == 9  # twelve submissions, one exact repeat, two rejected
+    assert accepted.count() == 5  # eight submissions, one exact repeat, two rejected
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
     assert sorted((r.order_id, r.rating, r.reason) for r in quarantine.collect()) == [
-        (8, 6, "bad_rating"), (9, 5, "not_delivered")]
+        (34, 9, "bad_rating"), (35, 4, "not_delivered")]
 
 
 def test_member_conversion(t):
     got = {r.customer_id: (r.first_visit, r.days_to_join, r.purchases_before_join)
            for r in loyalty.member_conversion(t.purchases, t.members).collect()}
-    assert got == {"A": (D(2021, 1, 1), 6, 2), "B": (D(2021, 1, 1), 8, 3)}
+    assert got == {"P": (D(2021, 1, 2), 4, 2), "Q": (D(2021, 1, 3), 9, 3)}

@@ -134,6 +134,8 @@ SCHEMAS = [
      "earnings decimal(22,2)"),
     ("ordersight.plans.pricing", "revenue_with_extras_job",
      "earnings decimal(22,2)"),
+    ("ordersight.plans.pricing", "revenue_with_extras_overrides_job",
+     "earnings decimal(22,2)"),
     ("ordersight.plans.pricing", "extra_charges_listed_job",
      "order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, order_time timestamp_ntz, position int, value string, additional_cost int"),
     ("ordersight.plans.pricing", "extra_charges_any_job",

@@ -7,9 +7,11 @@ of a candidate pair is then counted per fragment and summed.
 
 Very common shingles come last in the order, so that a passage which thousands of
 documents repeat does not make them candidates of each other. Equal shingle sets count as
-one node throughout. Of the documents that share a shingle, only the first few are paired
-with all others at first; the rest are paired later, and only where their groups are still
-apart. A group of n near copies so costs a few n pairs instead of its square.
+one node throughout. Of the documents that share a shingle, only the few most typical ones,
+whose shingles are the most common, are paired with all others at first; the rest are paired
+later, and only where their groups are still apart. A typical text is the one that all near
+copies were made from or close to it, and so links with copies that differ too much from
+each other. A group of n near copies so costs a few n pairs instead of its square.
 """
 
 from __future__ import annotations
@@ -86,26 +88,35 @@ class _Order:
         order = np.argsort(shingles)
         self.shingles, self.counts = shingles[order], counts[order]
 
-    def prefix(self, shingles: np.ndarray, percent: int) -> np.ndarray:
-        """The shingles of which another set must hold one to be ``percent`` similar."""
+    def prefix(self, shingles: np.ndarray, percent: int) -> tuple[np.ndarray, float]:
+        """The shingles of which another set must hold one to be ``percent`` similar, and how common all are on average."""
         length = len(shingles) - -(-percent * len(shingles) // 100) + 1
+        typical = 0.0
         if len(self.shingles):
             at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
             known = self.shingles[at] == shingles
             if known.any():
-                shingles = shingles[np.lexsort((shingles, np.where(known, self.counts[at], 0)))]
-        return shingles[:length]
+                counts = np.where(known, self.counts[at], 0)
+                typical = counts.mean()
+                shingles = shingles[np.lexsort((shingles, counts))]
+        return shingles[:length], typical
 
 
 def _fragment_of(shingles: np.ndarray, fragments: int) -> np.ndarray:
     return ((shingles >> np.uint64(40)) * np.uint64(fragments)) >> np.uint64(24)
 
 
+_PREFIX_COLUMNS = ("nodes", "sizes", "typical", "shingles", "left")
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, order: _Order,
               fragments: int) -> Iterator[pa.RecordBatch]:
-    """One row per fragment and batch, with the prefix shingles that fall in it."""
+    """One row per fragment and batch, with the prefix shingles that fall in it.
+
+    ``left`` is how many shingles a document has from this one on in the global order.
+    """
     for batch in batches:
-        nodes, sizes, keys = [], [], []
+        nodes, sizes, typical, keys = [], [], [], []
         seen: set[int] = set()
         for _, shingles in shingle_sets(batch["text"], width):
             node = _node(shingles)
@@ -113,31 +124,39 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, order
                 seen.add(node)
                 nodes.append(node)
                 sizes.append(len(shingles))
-                keys.append(order.prefix(shingles, percent))
+                prefix, common = order.prefix(shingles, percent)
+                keys.append(prefix)
+                typical.append(common)
         if not nodes:
             continue
         counts = np.array([len(k) for k in keys])
         flat = np.concatenate(keys)
         owner = np.repeat(np.arange(len(nodes)), counts)
+        left = np.repeat(np.cumsum(counts) - counts + sizes, counts) - np.arange(len(flat))
         fragment = _fragment_of(flat, fragments)
         by_fragment = np.argsort(fragment, kind="stable")
         found, starts = np.unique(fragment[by_fragment], return_index=True)
-        node, size = np.array(nodes, np.int64), np.array(sizes, np.int32)
+        node, size, common = np.array(nodes, np.int64), np.array(sizes, np.int32), np.array(typical, np.float32)
         rows = []
         for part in np.split(by_fragment, starts[1:]):
-            rows.append((node[owner[part]].tobytes(), size[owner[part]].tobytes(), flat[part].tobytes()))
-        yield pa.record_batch({
-            "fragment": found.astype(np.int64), "nodes": pa.array([r[0] for r in rows], pa.binary()),
-            "sizes": pa.array([r[1] for r in rows], pa.binary()), "shingles": pa.array([r[2] for r in rows], pa.binary()),
-        })
+            own = owner[part]
+            rows.append((node[own].tobytes(), size[own].tobytes(), common[own].tobytes(), flat[part].tobytes(),
+                         left[part].astype(np.int32).tobytes()))
+        columns = {name: pa.array(values, pa.binary()) for name, values in zip(_PREFIX_COLUMNS, zip(*rows, strict=True), strict=True)}
+        yield pa.record_batch({"fragment": found.astype(np.int64)} | columns)
 
 
 def _flat(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-def _similar_sizes(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * np.minimum(a, b).astype(np.int64) >= percent * np.maximum(a, b).astype(np.int64)
+def _can_link(sizes: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether rows ``a`` and ``b`` can be similar enough if this is the first shingle that they share.
+
+    They then share no more shingles than either has left. A similar pair passes at its
+    first shared shingle; that it may fail at later ones loses nothing.
+    """
+    return (100 + percent) * np.minimum(left[a], left[b]).astype(np.int64) >= percent * (sizes[a].astype(np.int64) + sizes[b])
 
 
 def _unique_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -148,17 +167,17 @@ def _unique_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return order[fresh]
 
 
-_MEETINGS = "shingle long, left long, left_size int, right long, right_size int"
+_MEETINGS = "shingle long, shingles_left int, left long, left_size int, right long, right_size int"
 
 
 def _meetings(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of one fragment that hold a leader, and the members of shingles with more documents."""
     nodes, sizes, keys = _flat(table["nodes"], np.int64), _flat(table["sizes"], np.int32), _flat(table["shingles"], np.uint64)
-    order = np.lexsort((nodes, keys))
-    nodes, sizes, keys = nodes[order], sizes[order], keys[order]
+    order = np.lexsort((nodes, -_flat(table["typical"], np.float32), keys))  # the most typical lead
+    nodes, sizes, keys, remain = nodes[order], sizes[order], keys[order], _flat(table["left"], np.int32)[order]
     fresh = np.ones(len(keys), bool)  # equal sets of different batches count once
     fresh[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-    nodes, sizes, keys = nodes[fresh], sizes[fresh], keys[fresh]
+    nodes, sizes, keys, remain = nodes[fresh], sizes[fresh], keys[fresh], remain[fresh]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
     lengths = np.diff(np.append(starts, len(keys)))
     start, length = np.repeat(starts, lengths), np.repeat(lengths, lengths)
@@ -167,7 +186,7 @@ def _meetings(table: pa.Table, percent: int) -> pa.Table:
     for leader in range(LEADERS):
         right = np.flatnonzero(rank > leader)
         left = start[right] + leader
-        near = _similar_sizes(sizes[left], sizes[right], percent)
+        near = _can_link(sizes, remain, left, right, percent)
         lefts.append(left[near])
         rights.append(right[near])
     left, right = np.concatenate(lefts), np.concatenate(rights)
@@ -176,6 +195,7 @@ def _meetings(table: pa.Table, percent: int) -> pa.Table:
     rest = np.flatnonzero((length > LEADERS + 1) & (rank >= LEADERS))
     return pa.table({
         "shingle": pa.concat_arrays([pa.nulls(len(left), pa.int64()), pa.array(keys[rest].view(np.int64))]),
+        "shingles_left": pa.concat_arrays([pa.nulls(len(left), pa.int32()), pa.array(remain[rest])]),
         "left": np.concatenate([nodes[left], nodes[rest]]),
         "left_size": np.concatenate([sizes[left], sizes[rest]]),
         "right": pa.concat_arrays([pa.array(nodes[right]), pa.nulls(len(rest), pa.int64())]),
@@ -189,9 +209,9 @@ _PAIRS = "left long, left_size int, right long, right_size int"
 def _apart(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of documents that share a shingle but no group yet."""
     keys, nodes = table["shingle"].to_numpy(), table["left"].to_numpy()
-    sizes, groups = table["left_size"].to_numpy(), table["group"].to_numpy()
+    sizes, groups, remain = (table[name].to_numpy() for name in ("left_size", "group", "shingles_left"))
     order = np.lexsort((nodes, groups, keys))
-    keys, nodes, sizes, groups = keys[order], nodes[order], sizes[order], groups[order]
+    keys, nodes, sizes, groups, remain = keys[order], nodes[order], sizes[order], groups[order], remain[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     held = 0
@@ -203,7 +223,7 @@ def _apart(table: pa.Table, percent: int) -> pa.Table:
         after = start + np.searchsorted(inner, inner, side="right")
         for i in np.flatnonzero(after < end):
             right = np.arange(after[i], end)
-            right = right[_similar_sizes(sizes[start + i], sizes[right], percent)]
+            right = right[_can_link(sizes, remain, start + i, right, percent)]
             lefts.append(np.full(len(right), start + i))
             rights.append(right)
             held += len(right)
@@ -304,16 +324,16 @@ class _Join:
         meetings = stored(
             self.documents.select("text").mapInArrow(
                 lambda batches: _prefixes(batches, width, percent, order, fragments),
-                "fragment long, nodes binary, sizes binary, shingles binary")
+                f"fragment long, {', '.join(f'{name} binary' for name in _PREFIX_COLUMNS)}")
             .groupBy("fragment").applyInArrow(lambda table: _meetings(table, percent), _MEETINGS), "meetings"
         )
-        found = self.links(stored(meetings.where("shingle is null").drop("shingle").distinct(), "candidates"))
+        found = self.links(stored(meetings.where("shingle is null").drop("shingle", "shingles_left").distinct(), "candidates"))
         near = stored(components(found), "components")
-        rest = meetings.where("shingle is not null").select("shingle", "left", "left_size")
+        rest = meetings.where("shingle is not null").select("shingle", "shingles_left", "left", "left_size")
         buckets = 1 + rest.count() // FRAGMENT_SHINGLES * 2
         apart = stored(
             rest.join(near.withColumnRenamed("node", "left"), "left", "left")
-            .select("shingle", "left", "left_size", F.coalesce("component", "left").alias("group"),
+            .select("shingle", "shingles_left", "left", "left_size", F.coalesce("component", "left").alias("group"),
                     F.pmod(F.xxhash64("shingle"), F.lit(buckets)).alias("bucket"))
             .groupBy("bucket").applyInArrow(lambda table: _apart(table, percent), _PAIRS).distinct(), "candidates"
         )

@@ -14,6 +14,8 @@ with a huge share of rows reaches the join as at most one row per day and produc
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,7 +172,8 @@ def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER
 
 
 def _promo_total(purchases: DataFrame, menu: DataFrame, members: DataFrame, promo_day,
-                 period: tuple[dt.date, dt.date]) -> DataFrame:
+                 period: tuple[dt.date, dt.date], rate: int = POINTS_PER_DOLLAR,
+                 bonus_product_id: int | None = BONUS_PRODUCT_ID) -> DataFrame:
     start, end = period
     in_period = purchases.where(F.col("order_date").between(F.lit(start), F.lit(end)))
     priced = (
@@ -179,22 +182,52 @@ def _promo_total(purchases: DataFrame, menu: DataFrame, members: DataFrame, prom
         .join(menu.select("product_id", "price"), "product_id")
         .join(members, "customer_id")
     )
-    doubled = is_bonus_product(F.col("product_id")) | promo_day
+    doubled = promo_day if bonus_product_id is None else is_bonus_product(F.col("product_id"), bonus_product_id) | promo_day
     return priced.groupBy("customer_id").agg(
-        F.sum(points(F.col("price"), doubled) * F.col("qty")).alias("total_points")
+        F.sum(points(F.col("price"), doubled, rate) * F.col("qty")).alias("total_points")
     )
 
 
 def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                  promo_week: tuple[dt.date, dt.date] = PROMO_WEEK,
-                 period: tuple[dt.date, dt.date] = PROMO_PERIOD) -> DataFrame:
+                 period: tuple[dt.date, dt.date] = PROMO_PERIOD, rate: int = POINTS_PER_DOLLAR,
+                 bonus_product_id: int | None = BONUS_PRODUCT_ID) -> DataFrame:
     """Members' points for the promotion period with one fixed double-points week.
 
     Purchases before joining count; the bonus product and the promotion week each
     double the points, never both.
     """
     week = F.col("order_date").between(F.lit(promo_week[0]), F.lit(promo_week[1]))
-    return _promo_total(purchases, menu, members, week, period)
+    return _promo_total(purchases, menu, members, week, period, rate, bonus_product_id)
+
+
+@dataclass(frozen=True)
+class Scheme:
+    """Settings of one loyalty scheme; both periods include their end dates."""
+
+    name: str
+    rate: int
+    bonus_product_id: int | None
+    promotion: tuple[dt.date, dt.date]
+    counted: tuple[dt.date, dt.date]
+
+
+SCHEMES = (
+    Scheme("current", POINTS_PER_DOLLAR, BONUS_PRODUCT_ID, PROMO_WEEK, PROMO_PERIOD),
+    Scheme("summer", 10, 4, (dt.date(2021, 7, 1), dt.date(2021, 7, 7)), (dt.date(2021, 7, 1), dt.date(2021, 7, 31))),
+    Scheme("whole year", 5, None, (dt.date(2021, 12, 25), dt.date(2021, 12, 31)), (dt.date(2021, 1, 1), dt.date(2021, 12, 31))),
+)
+
+
+def loyalty_scheme_comparison(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                              schemes: tuple[Scheme, ...] = SCHEMES) -> DataFrame:
+    """Each member's points under each scheme; no row without a menu purchase in the counted period."""
+    totals = [
+        promo_points(purchases, menu, members, s.promotion, s.counted, s.rate, s.bonus_product_id)
+        .select(F.lit(s.name).alias("scheme"), "customer_id", "total_points")
+        for s in schemes
+    ]
+    return reduce(DataFrame.unionByName, totals)
 
 
 def promo_points_first_week(purchases: DataFrame, menu: DataFrame, members: DataFrame,
@@ -335,3 +368,8 @@ def member_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_loyalty_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return customer_loyalty_profile(t.purchases, t.menu, t.members)
+
+
+def loyalty_scheme_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return loyalty_scheme_comparison(t.purchases, t.menu, t.members)

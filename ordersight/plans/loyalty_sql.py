@@ -177,3 +177,16 @@ SELECT mb.customer_id, mb.join_date,
 FROM members mb LEFT JOIN purchases p ON p.customer_id = mb.customer_id
 GROUP BY mb.customer_id, mb.join_date
 """
+
+LOYALTY_SCHEME_COMPARISON = """
+WITH schemes(scheme, rate, bonus, promo_start, promo_end, start_date, end_date) AS (VALUES
+         ('current', 10, 1, DATE '2021-01-07', DATE '2021-01-14', DATE '2021-01-01', DATE '2021-01-31'),
+         ('summer', 10, 4, DATE '2021-07-01', DATE '2021-07-07', DATE '2021-07-01', DATE '2021-07-31'),
+         ('whole year', 5, NULL, DATE '2021-12-25', DATE '2021-12-31', DATE '2021-01-01', DATE '2021-12-31'))
+SELECT scheme, customer_id,
+       sum(price * rate * CASE WHEN product_id = bonus OR order_date BETWEEN promo_start AND promo_end THEN 2 ELSE 1 END)::BIGINT
+           AS total_points
+FROM purchases JOIN menu USING (product_id) JOIN members USING (customer_id)
+     JOIN schemes ON order_date BETWEEN start_date AND end_date
+GROUP BY scheme, customer_id
+"""

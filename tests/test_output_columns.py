@@ -162,6 +162,21 @@ SCHEMAS = [
      "week_start date, reason string, cancelled_orders bigint"),
     ("ordersight.plans.trends", "monthly_unique_orders_approx_job",
      "month date, unique_orders bigint"),
+    ("ordersight.plans.loyalty", "loyalty_scheme_comparison_job",
+     "scheme string, customer_id string, total_points bigint"),
+    ("ordersight.plans.planning", "customer_retention_cohorts_job",
+     "cohort_month date, months_since int, cohort_size bigint, active_customers bigint, retention double"),
+    ("ordersight.plans.planning", "products_bought_together_job",
+     "product_id_a bigint, product_id_b bigint, product_a string, product_b string, visits_together bigint, lift double"),
+    ("ordersight.plans.planning", "courier_staffing_profile_job",
+     "weekday_number int, day_of_week string, hour_of_day int, pickups bigint, peak_trips bigint, peak_time timestamp_ntz"),
+    ("ordersight.plans.planning", "orphan_references_job",
+     "source string, target string, missing_id bigint, occurrences bigint"),
+    ("ordersight.plans.planning", "order_ledger_build_job",
+     "order_id bigint, customer_id bigint, order_time timestamp_ntz, runner_id bigint, outcome string, pizzas bigint, "
+     "sales decimal(22,2), courier_pay decimal(22,2), margin decimal(23,2)"),
+    ("ordersight.plans.planning", "daily_order_sketches_store_job",
+     "order_date date, day_orders double, week_orders double"),
 ]
 
 

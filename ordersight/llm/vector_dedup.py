@@ -4,7 +4,8 @@ Every vector is described by its nearest pivots, a few reference vectors, in ord
 lists hold the vectors of each label and pivot. Vectors that share enough pivots are
 candidates, and their cosine in double precision decides. A pair is looked at in the list of
 its first shared pivot only, so links can be counted where they are found; what leaves a
-task is a count per vector and links that connect each group, never all pairs.
+task is a count per vector and links that connect each group, never all pairs. Exact copies
+are folded into one vector that counts as many, however often a vector is repeated.
 """
 
 from __future__ import annotations
@@ -93,7 +94,8 @@ def _links(table: pa.Table, cosine: float, needed: int) -> pa.Table:
     np.put_along_axis(has, places.reshape(nearest.shape), 1, axis=1)
     earlier = has[:, columns < pivot]
     block = table["block"].to_numpy()
-    counts, lefts, rights = np.zeros(len(ids), np.int64), [], []
+    copies = table["copies"].to_numpy().astype(np.float64)
+    counts, lefts, rights = np.zeros(len(ids)), [], []
     for at in range(0, len(ids), ROWS_AT_ONCE):
         rows = slice(at, at + ROWS_AT_ONCE)
         linked = has[rows] @ has.T >= needed
@@ -103,8 +105,9 @@ def _links(table: pa.Table, cosine: float, needed: int) -> pa.Table:
             linked &= np.arange(len(ids)) > np.arange(len(ids))[rows, None]
         else:
             linked &= (block[rows, None] == first) & (block == second)
-        counts[rows] += linked.sum(axis=1)
-        counts += linked.sum(axis=0)
+        weights = linked.astype(np.float64)
+        counts[rows] += weights @ copies
+        counts += copies[rows] @ weights
         left, right = np.nonzero(linked)
         if len(left):
             roots = _roots(len(ids), left + at, right)
@@ -120,7 +123,7 @@ def _links(table: pa.Table, cosine: float, needed: int) -> pa.Table:
     return pa.table({
         "left": np.concatenate([ids[found], ids[left]]),
         "right": pa.concat_arrays([pa.nulls(len(found), pa.int64()), pa.array(ids[right], pa.int64())]),
-        "n_links": np.concatenate([counts[found], np.zeros(len(left), np.int64)]),
+        "n_links": np.concatenate([counts[found], np.zeros(len(left))]).astype(np.int64),
     })
 
 
@@ -141,16 +144,21 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93, shared: int = S
                              & F.exists("embedding", lambda x: x != 0))
     vectors = valid.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select(
         "vec_id", "row.*", F.size("row.embedding").alias("dimension"))
-    vectors = stored(vectors, "vectors")
+    content = ["content", "content_again"]  # 128 bits that tell different vectors apart
+    every = stored(vectors.withColumns(dict(zip(content, (F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label")), strict=True))), "vectors")
+    vectors = stored(every.groupBy(*content).agg(
+        F.min(F.struct("vec_id", "label", "embedding", "dimension")).alias("row"), F.count("*").alias("copies")
+    ).select("row.*", "copies", *content), "distinct-vectors")
     pivots = {}
     for dimension, count in vectors.groupBy("dimension").count().collect():
         wanted = min(max(math.isqrt(count), PIVOTS[0]), PIVOTS[1])
         sample = (vectors.where(F.col("dimension") == dimension).orderBy(F.xxhash64("vec_id"), "vec_id")
                   .limit(wanted * SAMPLE_PER_PIVOT).select("embedding").toArrow())
         pivots[dimension] = choose_pivots(_matrix(sample["embedding"], dimension), wanted)
-    described = vectors.mapInArrow(
+    vectors_only = vectors.drop(*content)
+    described = vectors_only.mapInArrow(
         lambda batches: _describe(batches, pivots),
-        f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in vectors.schema)}, nearest array<int>")
+        f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in vectors_only.schema)}, nearest array<int>")
     listed = stored(described, "described").withColumn("pivot", F.explode("nearest"))
     place = ["label", "dimension", "pivot"]
     blocks = listed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -168,8 +176,12 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93, shared: int = S
     )
     counts = found.where("right is null").groupBy(F.col("left").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
     groups = components(found.where("right is not null").select("left", "right")).withColumnRenamed("node", "vec_id")
+    results = stored(vectors.join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+        *content, (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component")
+    ), "vector-groups")
+    members = every.select("vec_id", *content).join(results, content).drop(*content)
     component = F.coalesce("component", "vec_id")
-    return everything.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+    return everything.select("vec_id").join(members, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
 

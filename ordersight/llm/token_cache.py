@@ -2,6 +2,8 @@
 
 A tokenizer never joins text across a blank, so a word has the same ids wherever it
 stands. Each Python worker keeps the ids of the words it met and encodes only new ones.
+The new words of a text go to the tokenizer as one string, which costs less than a call or
+an entry for each; marks inside the vocabulary show where a word's ids begin or end.
 """
 
 from __future__ import annotations
@@ -10,8 +12,14 @@ import functools
 import os
 import re
 
+import numpy as np
+
 # Words kept per worker, about 200 bytes each; a full cache starts anew.
 MAX_WORDS = 600_000
+# What byte-level vocabularies write for a blank, and others at the end of a run of letters or signs.
+BLANK, END_OF_RUN = "\u0120", "</w>"
+# White space other than blanks and line ends, and the mark of a text's first word.
+_UNUSUAL = re.compile(r"[^\S \n]|\0")
 
 
 class TokenCache:
@@ -26,16 +34,22 @@ class TokenCache:
         self.words: dict[str, bytes] = {}
         # Some vocabularies drop blanks, others keep the blank before a word in its first token.
         self.keeps_blanks = self._ids([" a"]) != self._ids(["a"])
-        # Texts with other white space, or with runs of it where blanks count, are encoded whole.
-        self.irregular = re.compile(r"[^\S \n]|\s\s|^\s|\s$" if self.keeps_blanks else r"[^\S \n]")
+        vocabulary = self.tokenizer.get_vocab()
+        self.marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.marked[[i for t, i in vocabulary.items() if (t.startswith(BLANK) if self.keeps_blanks else t.endswith(END_OF_RUN))]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _irregular(self, text: str) -> bool:
+        """Whether a text has to be encoded whole: for its white space, or for runs of it where blanks count."""
+        if _UNUSUAL.search(text):
+            return True
+        return self.keeps_blanks and (
+            text[:1].isspace() or text[-1:].isspace() or any(run in text for run in ("  ", " \n", "\n ", "\n\n")))
+
     def encode(self, text: str) -> bytes:
-        if self.irregular.search(text):
+        if self._irregular(text):
             return self._ids([text])[0]
         if self.keeps_blanks:
             words = text.replace("\n", " \n").split(" ")
@@ -48,14 +62,39 @@ class TokenCache:
             self._learn(words)
             return b"".join(map(self.words.__getitem__, words))
 
+    def _marks(self, word: str) -> int:
+        """How many marked tokens a word has at least; 0 if it has to be encoded by itself."""
+        if self.keeps_blanks:
+            return word[:1] not in ("", "\0", "\n")
+        if word.isalpha():
+            return 1
+        return 2 * (word[:-1].isalpha() and word[-1] in ".,;:!?")
+
+    def _together(self, words: list[str], marks: list[int]) -> list[bytes] | None:
+        """The ids of each word from one string; None if some word has more marks than expected."""
+        ids, = self._ids([" " * self.keeps_blanks + " ".join(words)])
+        places = np.flatnonzero(self.marked[np.frombuffer(ids, "<u4")])
+        if len(places) != sum(marks):
+            return None
+        if self.keeps_blanks:
+            bounds = [*(4 * places).tolist(), len(ids)]
+        else:
+            bounds = [0, *(4 * places[np.cumsum(marks) - 1] + 4).tolist()]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+
     def _learn(self, words: list[str]) -> None:
         if len(self.words) > MAX_WORDS:
             self.words.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
+        new = {w: self._marks(w) for w in words if w not in self.words}
+        joined = [w for w, marks in new.items() if marks]
+        found = self._together(joined, [new[w] for w in joined]) if joined else []
+        if found is not None:
+            self.words.update(zip(joined, found, strict=True))
+            new = [w for w, marks in new.items() if not marks]
         if self.keeps_blanks:
             texts = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in new]
         else:
-            texts = new
+            texts = list(new)
         self.words.update(zip(new, self._ids(texts), strict=True))
 
 

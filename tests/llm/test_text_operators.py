@@ -82,12 +82,15 @@ def test_benchmark_passages(spark, documents):
 def test_cached_tokens_equal_whole_texts():
     from tokenizers import Tokenizer
 
-    odd = ["", " ", "a  b", "a\n\nb c", "Tab\there", " lead", "trail ", "It's, don't.", "x\u00a0y", "É\u0301a b", "...", "a\x1cb", "<|endoftext|> a"]
+    odd = ["", " ", "a  b", "a\n\nb c", "Tab\there", " lead", "trail ", "It's, don't.", "x\u00a0y", "É\u0301a b", "...", "a\x1cb", "<|endoftext|> a",
+           "b \0a", "a \0a", "\u0130, \u0130 a", "\u0958, a. b", "a1, b.c d... e; \u0120 f"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain, cache = Tokenizer.from_file(vocabulary(name)), TokenCache(vocabulary(name))
         plain.encode_special_tokens = True
         for text in [*odd, " ".join(words(500, 8)), "One two.\nThree four, five\nsix"]:
             assert np.frombuffer(cache.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, (name, text)
+        together = " ".join(odd[4:])  # the cache knows some of these words by now
+        assert np.frombuffer(cache.encode(together), "<u4").tolist() == plain.encode(together, add_special_tokens=False).ids
 
 
 def test_best_fit_takes_the_tightest_window():

@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 # Documents per language that the network is trained on, and characters taken of each.
 SAMPLE_DOCUMENTS = 600
 SAMPLE_CHARACTERS = 240
+# Tasks whose samples are merged first, so that no task receives those of the whole cluster.
+TASKS_MERGED = 64
 UNITS = 8
 # Bytes that the layers read in one go, starting from a zero state.
 TRAIN_SPAN, SPAN = 40, 128
@@ -157,8 +159,11 @@ def _sample(labelled: DataFrame) -> DataFrame:
     length = F.length("text")
     start = (F.pmod(key, F.greatest(length - SAMPLE_CHARACTERS, F.lit(1))) + 1).cast("int")
     part = labelled.select("lang", key.alias("key"), F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    chosen = F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))
-    return part.withColumn("chosen", chosen).where(F.col("chosen") <= SAMPLE_DOCUMENTS).orderBy("lang", "chosen").select("lang", "text")
+    part = part.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_MERGED))
+    for group in (["lang", "tasks"], ["lang"]):
+        chosen = F.row_number().over(Window.partitionBy(*group).orderBy("key", "text"))
+        part = part.withColumn("chosen", chosen).where(F.col("chosen") <= SAMPLE_DOCUMENTS)
+    return part.orderBy("lang", "chosen").select("lang", "text")
 
 
 def train(labelled: DataFrame) -> ByteNetwork | None:

@@ -71,18 +71,20 @@ def records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Rows come in order of shard and page id, a page's note on its first copy before the page."""
-    output, shard, part, count, first = None, None, 0, 0, {}
+    """Rows come in order of shard and page id, the notes on where a page's payloads are stored before the page."""
+    output, shard, part, count, noted, firsts = None, None, 0, 0, None, {}
 
     def finished() -> pa.RecordBatch:
         output.commit()
         return pa.record_batch({"name": [name], "records": [count], "bytes": [output.size]})
 
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("shard", "page_id", "first_id", "is_page", "url", "html")), strict=True):
-            own, page_id, first_id, is_page, url, html = row
+        for row in zip(*(batch[c].to_pylist() for c in ("shard", "page_id", "first_id", "digest", "is_page", "url", "html")), strict=True):
+            own, page_id, first_id, digest, is_page, url, html = row
+            if page_id != noted:
+                noted, firsts = page_id, {}
             if not is_page:
-                first = {page_id: first_id}
+                firsts[digest] = first_id
                 continue
             if output and (own != shard or output.size >= FILE_BYTES):
                 yield finished()
@@ -90,7 +92,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
             if output is None:
                 shard, count, name = own, 0, f"pages-{own:012d}-{part:05d}.warc.gz"
                 output = Output(folder, name)
-            output.write(record(page_id, url, (html or "").encode(), first.get(page_id)))
+            payload = (html or "").encode()
+            output.write(record(page_id, url, payload, firsts.get(hashlib.sha1(payload).hexdigest()) if firsts else None))
             count += 1
     if output:
         yield finished()
@@ -100,15 +103,16 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages(page_id, url, html)`` as WARC files and return the manifest ``(name, records, bytes)``.
 
     A null html is an empty payload and a null url an empty target. Rows without
-    ``page_id`` are responses that no other page refers to. Rows that repeat a page are all
-    written, each as its page is. Other columns are ignored.
+    ``page_id`` are responses that no other page refers to. Rows that repeat a ``page_id`` are
+    all written, each by its own payload. Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     digests = pages.where("page_id is not null").select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).where("first_id < last_id")
-    notes = digests.join(firsts, "digest").where("page_id <> first_id").select("page_id", "first_id").distinct()
+    notes = digests.join(firsts, "digest").where("page_id <> first_id").select("page_id", "first_id", "digest").distinct()
     # The notes travel with the pages, which are so shuffled once.
-    rows = pages.select("page_id", F.lit(None).cast("long").alias("first_id"), F.lit(True).alias("is_page"), "url", "html").unionByName(
+    rows = pages.select(
+        "page_id", F.lit(None).cast("long").alias("first_id"), F.lit(None).cast("string").alias("digest"), F.lit(True).alias("is_page"), "url", "html").unionByName(
         notes.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
     manifest = in_shards(rows, "page_id", SHARD_WIDTH, "is_page", "url", "html").mapInArrow(
         lambda batches: _write(batches, folder), "name string, records long, bytes long")

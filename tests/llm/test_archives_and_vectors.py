@@ -65,6 +65,16 @@ def test_page_archive_round_trip(spark, scratch_dir):
             assert a.read() == b.read()
 
 
+def test_page_archive_stores_every_payload_of_a_page(spark, scratch_dir):
+    # Made up for the test: page 5 was fetched three times, and page 7 twice.
+    rows = [(3, "u", "old"), (5, "u", "old"), (5, "u", "new"), (5, "u", "third"), (7, "u", "new"), (7, "u", "old")]
+    folder = f"{scratch_dir}/archive"
+    manifest = write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    names = {base64.b32encode(hashlib.sha1(html.encode()).digest()).decode(): html for _, _, html in rows}
+    got = sorted((r.page_id, names[r.payload_digest], r.refers_to or 0) for r in read_warc(manifest, folder).collect())
+    assert got == [(3, "old", 0), (5, "new", 0), (5, "old", 3), (5, "third", 0), (7, "new", 5), (7, "old", 3)]
+
+
 def test_url_rules(spark):
     urls = {
         "http://Example.COM/en/a?q#f": ("example.com/en/", "block"), "http://www.example.com/en/": ("www.example.com/en/", "allow"),

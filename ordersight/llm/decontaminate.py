@@ -6,9 +6,10 @@ blocks, and the items are indexed under every block value within a few bits of t
 so a window meets every item whose fingerprint lies within ``RADIUS`` bits. The exact
 similarity of the weighted shingles then decides.
 
-Windows are laid only where they can matter: a window with a similarity of 0.8 shares most
-shingles with its item, so every window to be fingerprinted starts where a shared shingle
-puts it. All work is done by DataFrame functions.
+Windows are laid only where they can matter. Sliding a window right to its first shared
+shingle never lowers its similarity, so windows start at shared shingles or end with the
+document, whatever the order of the item's parts. Those that hold too few shared shingles
+to be similar enough are left out. All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
@@ -71,11 +72,28 @@ def _index(items: DataFrame) -> DataFrame:
     return items.select("item_id", "n_words", F.explode(F.concat(*entries)).alias("entry")).select("item_id", "n_words", "entry.*")
 
 
+def _starts(similarity: float) -> Column:
+    """First words of the windows that hold enough of the sorted ``places`` of shared shingles.
+
+    Of ``a`` shingles in the window and ``b`` in the item, ``similarity * (a + b) / (1 + similarity)``
+    must be shared.
+    """
+    length = F.least("n_words", "doc_words") - (WIDTH - 1)
+    needed = F.ceil(F.lit(similarity / (1 + similarity)) * (length + F.col("n_words") - (WIDTH - 1)) - 1e-6)
+    needed = F.greatest(needed, F.lit(1)).cast("int")
+    last = F.greatest(F.col("doc_words") - F.col("n_words"), F.lit(0))
+    # The place that completes a window's needed ones must lie inside it.
+    inner = F.filter("places", lambda at, i: (at < last) & (F.get("places", i + needed - 1) < at + length))
+    final = F.when(F.get("places", F.size("places") - needed) >= last, F.array(last)).otherwise(F.array().cast("array<int>"))
+    return F.concat(inner, final)
+
+
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, item_id, start, n_words, similarity)``: each item that a document holds.
 
     ``start`` is the window's first word and ``n_words`` its length; of several windows the
-    most similar and then the first one is returned. Case and punctuation don't count.
+    most similar and then the first one is returned. A window begins with five words that
+    an item has too, unless it ends with the document. Case and punctuation don't count.
     Items of fewer than five words, documents of fewer words and null texts match nothing,
     nor do rows without an id. Repeated rows of either table are reported once. Other
     columns are ignored.
@@ -85,23 +103,26 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
         .select("item_id", F.size("words").alias("n_words"), shingle_list(F.col("words")).alias("item_shingles"))
         .where(F.size("item_shingles") > 0).withColumn("fingerprint", simhash(F.col("item_shingles"))), "items"
     )
-    places = items.select("n_words", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
-    texts = documents.select("doc_id", word_list(F.col("text")).alias("words")).where("doc_id is not null")
+    places = items.select("n_words", F.explode("item_shingles").alias("shingle")).distinct()
+    # Rows that repeat an id may differ in their texts.
+    texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
     shared = (
-        texts.select("doc_id", F.size("words").alias("doc_words"), F.posexplode(shingle_list(F.col("words"))).alias("at", "shingle"))
+        texts.select("doc_id", "version", word_list(F.col("text")).alias("words"))
+        .select("doc_id", "version", F.size("words").alias("doc_words"), F.posexplode(shingle_list(F.col("words"))).alias("at", "shingle"))
         .join(places, "shingle")
     )
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("doc_words") - F.col("n_words")))
     spots = stored(
-        shared.select("doc_id", start.alias("start"), "n_words").distinct()
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("spots")), "windows"
+        shared.groupBy("doc_id", "version", "doc_words", "n_words").agg(F.sort_array(F.collect_set("at")).alias("places"))
+        .withColumn("starts", _starts(similarity)).where(F.size("starts") > 0)
+        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("starts", "n_words")).alias("spots")), "spots"
     )
     windows = stored(
-        documents.select("doc_id", "text").join(spots, "doc_id").distinct()
+        texts.join(spots, ["doc_id", "version"]).distinct()
         .select("doc_id", "spots", word_list(F.col("text")).alias("words"))  # a lambda must not split the text anew
         .select("doc_id", "spots", shingle_list(F.col("words")).alias("shingles"))
         .select("doc_id", "shingles", F.explode("spots").alias("spot"))
-        .select("doc_id", "spot.*", F.slice("shingles", F.col("spot.start") + 1, F.col("spot.n_words") - WIDTH + 1).alias("shingles"))
+        .select("doc_id", "shingles", "spot.n_words", F.explode("spot.starts").alias("start"))
+        .select("doc_id", "start", "n_words", F.slice("shingles", F.col("start") + 1, F.col("n_words") - WIDTH + 1).alias("shingles"))
         .withColumn("fingerprint", simhash(F.col("shingles"))), "windows",
     )
     probes = windows.select(

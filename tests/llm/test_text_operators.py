@@ -79,6 +79,15 @@ def test_benchmark_passages(spark, documents):
     assert benchmark_passages(rows, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_their_parts_in_another_order(spark):
+    item = words(50, 9)
+    # Made up for the test: the item's halves swapped inside a longer text, and at the end of one.
+    swapped = item[25:] + item[:25]
+    texts = [(1, " ".join(words(30, 5) + swapped + words(30, 6))), (2, " ".join(words(30, 5) + swapped)), (3, " ".join(item[:25] + words(60, 7)))]
+    found = benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.start, round(r.similarity, 3)) for r in found.collect()} == {(i, 30, round(42 / 50, 3)) for i in (1, 2)}
+
+
 def test_cached_tokens_equal_whole_texts():
     from tokenizers import Tokenizer
 

@@ -8,6 +8,7 @@ the next stage reads it. All stages but the last keep the columns of ``documents
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight.llm.decontaminate import benchmark_passages
 from ordersight.llm.language_id import identified_documents
@@ -22,20 +23,34 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return identified_documents(docs)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``document`` with a ``row`` number of its own, since ids may be missing or repeated.
+
+    The numbers are stored, so that every later read finds the same ones.
+    """
+    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are copies or near copies of each other, the one with the smallest id.
+    """Of rows that are copies or near copies of each other, the one with the smallest id.
 
-    Rows without ``doc_id`` can't be told apart and all stay, as do rows that repeat the
-    ``doc_id`` of a kept document.
+    A row without ``doc_id`` is kept only if none of its group has one.
     """
-    copies = stored(similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    groups = stored(
+        similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    copies = stored(groups.join(kept, "row", "left_anti").select("row"), "copies")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = stored(benchmark_passages(docs, read_input(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Rows that hold no benchmark item."""
+    rows = _numbered(docs)
+    passages = benchmark_passages(rows.select(F.col("row").alias("doc_id"), "document.text"), read_input(spark, sf_dir, "benchmark"))
+    found = stored(passages.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(found, "row", "left_anti").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

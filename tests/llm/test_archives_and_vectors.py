@@ -120,3 +120,18 @@ def test_pipeline_drops_copies_leaks_and_unreadable_texts(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {1, 3, 7}
     assert packed.where(F.col("length") > 2048).count() == 0
+
+
+def test_pipeline_judges_rows_without_an_id_of_their_own(spark, tmp_path):
+    import corpus_pipeline
+
+    text = lambda start: " ".join("".join("abcdefghij"[int(d)] for d in str((start + i) * 7919)) for i in range(60))
+    a, b, c, d, item = (text(k) for k in (1, 100, 300, 900, 5000))
+    # Made up for the test: copies without an id, a repeated row, two texts under one id, a benchmark item without an id.
+    rows = [(None, a), (None, a), (1, b), (1, b), (2, c), (2, a), (None, d), (None, d), (None, item), (3, f"{item} {text(700)}")]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    clean = corpus_pipeline.drop_benchmark_passages(spark, single, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted([(1, b), (2, c), (2, a), (0, d)])

@@ -222,9 +222,7 @@ def document_languages(documents: DataFrame) -> DataFrame:
 def _keep(batches: Iterator[pa.RecordBatch], network: ByteNetwork | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, kept = batch["row"], batch["lettered"].to_numpy(zero_copy_only=False).copy()
-        if network is None:
-            kept[:] = False
-        elif kept.any():
+        if network is not None and kept.any():
             lettered = np.flatnonzero(kept)
             kept[lettered] = network.documents(rows.field("text").take(pa.array(lettered))).max(axis=1) > 0
         yield pa.record_batch({"row": rows.filter(pa.array(kept))})
@@ -234,6 +232,7 @@ def identified_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that have a language, with all their columns.
 
     A network is trained as for :func:`document_languages`; what it would call ``und`` goes.
+    Without labels to train on, every text with a letter stays.
     """
     network = train(with_held_out(documents).where("not held_out"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

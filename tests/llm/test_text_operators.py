@@ -184,6 +184,8 @@ def test_languages_of_held_out_texts(spark):
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == set(got) - {900, 901}
     unlabelled = document_languages(table.selectExpr("doc_id", "text", "cast(null as string) lang"))
     assert {r.lang_pred for r in unlabelled.collect()} == {"und"}
+    kept = identified_documents(table.selectExpr("doc_id", "text", "cast(null as string) lang"))
+    assert {r.doc_id for r in kept.collect()} == set(got) - {900, 901}
 
 
 def test_vocabulary_folder_is_named_by_the_environment():

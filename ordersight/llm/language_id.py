@@ -170,9 +170,9 @@ def train(labelled: DataFrame) -> ByteNetwork | None:
     """A network for the languages of ``labelled(text, lang)``; None if no row has both.
 
     It sees a sample of at most ``SAMPLE_DOCUMENTS`` documents a language, whatever the
-    size of the table. Texts without letters and null languages teach nothing.
+    size of the table. Texts without letters and null or ``und`` languages teach nothing.
     """
-    sample = _sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))).toArrow()
+    sample = _sample(labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))).toArrow()
     if not len(sample):
         return None
     languages = sorted(set(sample["lang"].to_pylist()))
@@ -182,14 +182,20 @@ def train(labelled: DataFrame) -> ByteNetwork | None:
     return network
 
 
+def _languages(texts: pa.Array, lettered: pa.Array, network: ByteNetwork | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's language and the mean probability of it."""
+    languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    places = np.flatnonzero(lettered.to_numpy(zero_copy_only=False))
+    if network is not None and len(places):
+        means = network.documents(texts.take(pa.array(places)))
+        languages[places] = np.array(network.languages, object)[means.argmax(axis=1)]
+        scores[places] = np.minimum(means.max(axis=1), 1.0)
+    return languages, scores
+
+
 def _predict(batches: Iterator[pa.RecordBatch], network: ByteNetwork | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        languages, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
-        lettered = np.flatnonzero(batch["lettered"].to_numpy(zero_copy_only=False))
-        if network is not None and len(lettered):
-            means = network.documents(batch["text"].take(pa.array(lettered)))
-            languages[lettered] = np.array(network.languages, object)[means.argmax(axis=1)]
-            scores[lettered] = np.minimum(means.max(axis=1), 1.0)
+        languages, scores = _languages(batch["text"], batch["lettered"], network)
         yield pa.record_batch({
             "doc_id": batch["doc_id"], "held_out": batch["held_out"],
             "lang_pred": pa.array(languages, pa.string()), "score": scores,
@@ -221,18 +227,18 @@ def document_languages(documents: DataFrame) -> DataFrame:
 
 def _keep(batches: Iterator[pa.RecordBatch], network: ByteNetwork | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, kept = batch["row"], batch["lettered"].to_numpy(zero_copy_only=False).copy()
-        if network is not None and kept.any():
-            lettered = np.flatnonzero(kept)
-            kept[lettered] = network.documents(rows.field("text").take(pa.array(lettered))).max(axis=1) > 0
-        yield pa.record_batch({"row": rows.filter(pa.array(kept))})
+        rows, kept = batch["row"], batch["lettered"]
+        if network is not None:
+            kept = pa.array(_languages(rows.field("text"), kept, network)[0] != UNDETERMINED, pa.bool_())
+        yield pa.record_batch({"row": rows.filter(kept)})
 
 
 def identified_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that have a language, with all their columns.
 
-    A network is trained as for :func:`document_languages`; what it would call ``und`` goes.
-    Without labels to train on, every text with a letter stays.
+    A network is trained as for :func:`document_languages`; what it calls ``und`` goes. Since
+    it finds a language for every text with a letter, only null texts and those without
+    letters are rejected. Without labels to train on, the same texts stay.
     """
     network = train(with_held_out(documents).where("not held_out"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -175,11 +175,13 @@ def test_languages_of_held_out_texts(spark):
     make = lambda letters: " ".join("".join(draw.choices(letters, k=4)) for _ in range(60))
     rows = [(i, make("abcde") if i % 2 else make("uvwéß"), "one" if i % 2 else "two", "x") for i in range(120)]
     rows += [(900, None, "one", "x"), (901, "12 34", "two", "x"), (902, make("abcde"), None, "x")]
+    rows += [(1000 + i, make("klmno"), "und", "x") for i in range(30)]
     table = spark.createDataFrame(rows, SCHEMA)
     got = {r.doc_id: r for r in document_languages(table).collect()}
     held_out = [i for i in range(120) if got[i].held_out]
     assert held_out and all(got[i].lang_pred == ("one" if i % 2 else "two") for i in held_out)
     assert got[900].lang_pred == got[901].lang_pred == "und" and got[900].score == 0 and got[902].lang_pred == "one"
+    assert all(got[1000 + i].lang_pred in ("one", "two") for i in range(30))
     kept = identified_documents(table)
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == set(got) - {900, 901}
     unlabelled = document_languages(table.selectExpr("doc_id", "text", "cast(null as string) lang"))

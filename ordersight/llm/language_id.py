@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.storage import read_input
@@ -153,17 +153,39 @@ class ByteNetwork:
         return means
 
 
+def _first_texts(table: pa.Table) -> pa.Table:
+    """Of each language the ``SAMPLE_DOCUMENTS`` lowest keys, with one row each however many copies there are."""
+    table = table.sort_by([("lang", "ascending"), ("key", "ascending"), ("text", "ascending")])
+    languages, keys = table["lang"].to_numpy(), table["key"].to_numpy()
+    begins = np.ones(len(table), bool)
+    begins[1:] = languages[1:] != languages[:-1]
+    fresh = begins.copy()
+    fresh[1:] |= keys[1:] != keys[:-1]
+    table, begins = table.filter(pa.array(fresh)), begins[fresh]
+    places = np.arange(len(begins))
+    return table.filter(pa.array(places - np.maximum.accumulate(np.where(begins, places, 0)) < SAMPLE_DOCUMENTS))
+
+
+def _first_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held = _first_texts(pa.Table.from_batches([*held, batch])).to_batches()
+    yield from held
+
+
 def _sample(labelled: DataFrame) -> DataFrame:
-    """Up to ``SAMPLE_DOCUMENTS`` texts of each language, chosen by a hash, and a part of each."""
+    """Up to ``SAMPLE_DOCUMENTS`` different texts of each language, chosen by a hash, and a part of each."""
     key = F.xxhash64("text")
     length = F.length("text")
     start = (F.pmod(key, F.greatest(length - SAMPLE_CHARACTERS, F.lit(1))) + 1).cast("int")
-    part = labelled.select("lang", key.alias("key"), F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    part = part.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_MERGED))
+    part = labelled.select(
+        F.col("lang").cast("string"), key.alias("key"), F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("text"),
+        F.floor(F.spark_partition_id() / TASKS_MERGED).alias("tasks"))
+    columns = "lang string, key long, text string, tasks long"
+    chosen = part.mapInArrow(_first_of_task, columns)
     for group in (["lang", "tasks"], ["lang"]):
-        chosen = F.row_number().over(Window.partitionBy(*group).orderBy("key", "text"))
-        part = part.withColumn("chosen", chosen).where(F.col("chosen") <= SAMPLE_DOCUMENTS)
-    return part.orderBy("lang", "chosen").select("lang", "text")
+        chosen = chosen.groupBy(*group).applyInArrow(_first_texts, columns)
+    return chosen.orderBy("lang", "key").select("lang", "text")
 
 
 def train(labelled: DataFrame) -> ByteNetwork | None:

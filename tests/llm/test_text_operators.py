@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ordersight.llm import language_id
 from ordersight.llm.decontaminate import benchmark_passages
 from ordersight.llm.language_id import document_languages, identified_documents
 from ordersight.llm.length_histogram import context_totals, length_histogram, tokens_within
@@ -190,5 +191,11 @@ def test_languages_of_held_out_texts(spark):
     assert {r.doc_id for r in kept.collect()} == set(got) - {900, 901}
 
 
+def test_language_sample_holds_different_texts(spark):
+    texts = [" ".join(words(8, seed)) for seed in range(language_id.SAMPLE_DOCUMENTS + 50)]
+    table = spark.createDataFrame([(t, "one") for t in texts * 3], "text string, lang string")
+    assert len({r.text for r in language_id._sample(table).collect()}) == language_id.SAMPLE_DOCUMENTS
+
+
 def test_vocabulary_folder_is_named_by_the_environment():
     assert vocabulary("a.json") == os.path.join(os.environ["TOKENIZER_DIR"], "a.json")

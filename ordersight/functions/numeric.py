@@ -18,7 +18,7 @@ def round_ratio(numerator, denominator, digits: int = 0) -> Column:
     missed because of a binary fraction and large sums do not overflow. Returns a double;
     NULL when either input is NULL or the denominator is not positive.
     """
-    num = _col(numerator).cast("decimal(30,0)")
+    num = _col(numerator).cast("decimal(35,0)")
     den = _col(denominator).cast("decimal(30,0)")
     scale = 10 ** digits
     doubled = F.abs(num) * F.lit(2 * scale) + den
@@ -27,6 +27,6 @@ def round_ratio(numerator, denominator, digits: int = 0) -> Column:
     return F.when(num < 0, -magnitude).otherwise(magnitude)
 
 
-def scaled_units(decimal_value, scale: int = 6) -> Column:
+def scaled_units(decimal_value, scale: int = 12) -> Column:
     """A decimal with at most ``scale`` places as an exact whole count (a decimal) of 10**-scale units."""
-    return (_col(decimal_value) * F.lit(10 ** scale)).cast("decimal(20,0)")
+    return (_col(decimal_value) * F.lit(10 ** scale)).cast("decimal(30,0)")

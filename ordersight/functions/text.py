@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Text spellings that mean "no value", besides a real NULL.
 PLACEHOLDERS = ("", "null")
 
+# Type of a parsed distance in km.
+DISTANCE_TYPE = "decimal(30,12)"
+
 # A token is an id only when it is made of ASCII digits; \A and \z anchor the whole
 # string (Java's $ would also accept a trailing line break).
 _ASCII_DIGITS = r"\A[0-9]+\z"
@@ -67,10 +70,11 @@ def id_list(c, known: Column | None = None) -> Column:
 def distance_km(c) -> Column:
     """Distance text as a decimal number of km: every 'km' removed, blanks trimmed.
 
-    '20km', '13.4 km' and '23.4' parse; 'far', '' and 'null' give NULL.
+    '20km', '13.4 km' and '23.4' parse; 'far', '' and 'null' give NULL. Up to 18 digits
+    before the point and 12 after it are kept.
     """
     c = _col(c)
-    return F.trim(F.replace(c, F.lit("km"), F.lit(""))).try_cast("decimal(18,6)")
+    return F.trim(F.replace(c, F.lit("km"), F.lit(""))).try_cast(DISTANCE_TYPE)
 
 
 def duration_minutes(c) -> Column:

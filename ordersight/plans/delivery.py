@@ -33,7 +33,7 @@ from ordersight.sources.tables import Tables
 SIGNUP_ANCHOR = dt.date(2021, 1, 1)
 PAY_PER_KM = "0.30"
 # Decimal places kept when a distance is turned into exact integer units.
-DISTANCE_UNITS = 6
+DISTANCE_UNITS = 12
 
 
 def weekly_signups(runners: DataFrame) -> DataFrame:
@@ -200,17 +200,20 @@ def delivery_report(lines: DataFrame, runner_orders: DataFrame, submissions: Dat
 
 def runner_scorecard(runners: DataFrame, runner_orders: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per courier (registered or seen on a trip): assignments, deliveries, success share,
-    km, mean speed, mean rating and pay at 0.30 per km."""
+    km, mean speed, mean rating and pay at 0.30 per km.
+
+    Trips without a distance or duration above 0 have no speed.
+    """
     trips = clean_trips(runner_orders)
     delivered = F.col("delivered")
     speed = F.when(
-        delivered & (F.col("duration_min") > 0),
+        delivered & (F.col("duration_min") > 0) & (F.col("distance_km") > 0),
         F.col("distance_km") * F.lit(60) / F.col("duration_min"),
     )
     per_runner = trips.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned_orders"),
         F.count_if(delivered).alias("delivered_orders"),
-        F.sum(F.when(delivered, F.col("distance_km"))).alias("_km"),
+        F.sum(F.when(delivered, F.col("distance_km"))).cast("decimal(34,12)").alias("_km"),
         F.avg(speed).alias("_speed"),
     )
     ratings = (

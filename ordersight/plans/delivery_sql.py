@@ -32,8 +32,8 @@ parsed AS (
          COALESCE(pickup_time IS NOT NULL AND pickup_time NOT IN ('', 'null'), false) AS delivered,
          CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_ts,
-         TRY_CAST(trim(replace(distance, 'km', '')) AS DECIMAL(18,6)) AS distance_km,
-         CAST(TRY_CAST(trim(replace(distance, 'km', '')) AS DECIMAL(18,6)) * 1000000 AS BIGINT) AS units,
+         TRY_CAST(trim(replace(distance, 'km', '')) AS DECIMAL(30,12)) AS distance_km,
+         CAST(TRY_CAST(trim(replace(distance, 'km', '')) AS DECIMAL(30,12)) * 1000000000000 AS HUGEINT) AS units,
          TRY_CAST(regexp_replace(duration, '[^0-9]', '', 'g') AS INTEGER) AS duration_min,
          CASE WHEN cancellation IN ('', 'null') THEN NULL ELSE cancellation END AS cancellation,
          distance, duration
@@ -108,7 +108,7 @@ FROM per_order GROUP BY pizza_nums
 """
 
 CUSTOMER_DISTANCE = "WITH" + _PARSED + """
-SELECT c.customer_id, """ + _round_ratio("SUM(p.units)", "COUNT(*) * 1000000", 2) + """ AS avg_distance
+SELECT c.customer_id, """ + _round_ratio("SUM(p.units)", "COUNT(*) * 1000000000000", 2) + """ AS avg_distance
 FROM customer_orders c JOIN parsed p ON c.order_id = p.order_id
 WHERE p.delivered AND p.units IS NOT NULL
 GROUP BY c.customer_id
@@ -120,7 +120,7 @@ per_order AS (
   FROM customer_orders c JOIN parsed p ON c.order_id = p.order_id
   WHERE p.delivered AND p.units IS NOT NULL
 )
-SELECT customer_id, """ + _round_ratio("SUM(units)", "COUNT(*) * 1000000", 2) + """ AS avg_distance
+SELECT customer_id, """ + _round_ratio("SUM(units)", "COUNT(*) * 1000000000000", 2) + """ AS avg_distance
 FROM per_order GROUP BY customer_id
 """
 
@@ -129,7 +129,7 @@ SELECT CAST(MAX(duration_min) - MIN(duration_min) AS INTEGER) AS delivery_time_d
 FROM parsed WHERE delivered
 """
 
-_SPEED = "CASE WHEN p.duration_min > 0 THEN " + _round_ratio("p.units * 60", "CAST(p.duration_min AS BIGINT) * 1000000", 2) + " END"
+_SPEED = "CASE WHEN p.duration_min > 0 THEN " + _round_ratio("p.units * 60", "CAST(p.duration_min AS HUGEINT) * 1000000000000", 2) + " END"
 
 DELIVERY_SPEED = "WITH" + _PARSED + """
 SELECT p.runner_id, p.order_id, """ + _SPEED + """ AS speed_km_per_hour
@@ -184,8 +184,8 @@ RUNNER_SCORECARD = "WITH" + _PARSED + "," + _RATINGS + """,
 per_runner AS (
   SELECT runner_id, COUNT(*) AS assigned, SUM(CAST(delivered AS INTEGER)) AS deliv,
          SUM(CASE WHEN delivered THEN distance_km END) AS km,
-         SUM(CASE WHEN delivered AND duration_min > 0 THEN """ + _speed_units("distance_km", "duration_min") + """ END) AS speed_units,
-         COUNT(CASE WHEN delivered AND duration_min > 0 THEN """ + _speed_units("distance_km", "duration_min") + """ END) AS speeds
+         SUM(CASE WHEN delivered AND duration_min > 0 AND distance_km > 0 THEN """ + _speed_units("distance_km", "duration_min") + """ END) AS speed_units,
+         COUNT(CASE WHEN delivered AND duration_min > 0 AND distance_km > 0 THEN """ + _speed_units("distance_km", "duration_min") + """ END) AS speeds
   FROM parsed GROUP BY runner_id
 ),
 rated AS (

@@ -58,7 +58,7 @@ WITH orders AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time
                        sum(price) AS price
                 FROM customer_orders LEFT JOIN pizza_prices USING (pizza_id) WHERE order_id IS NOT NULL GROUP BY order_id),
      trips AS (SELECT DISTINCT order_id, runner_id, coalesce(pickup_time NOT IN ('', 'null'), false) AS delivered,
-                      coalesce(try_cast(trim(replace(distance, 'km', '')) AS DECIMAL(18,6)), 0) AS km
+                      coalesce(try_cast(trim(replace(distance, 'km', '')) AS DECIMAL(30,12)), 0) AS km
                FROM runner_orders WHERE order_id IS NOT NULL),
      paid AS (SELECT *, CASE WHEN delivered THEN coalesce(price, 0) ELSE 0 END::DECIMAL(22,2) AS sales,
                      CASE WHEN delivered THEN round(km * 0.30, 2) ELSE 0 END::DECIMAL(22,2) AS courier_pay

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.functions import id_list
+from ordersight.functions.text import DISTANCE_TYPE
 from ordersight.operators.cleaning import LINE_COLUMNS, delivered_trips, lines_of_delivered
 from ordersight.operators.lists import explode_tokens
 from ordersight.operators.lookups import dictionary
@@ -165,14 +166,14 @@ def net_profit(lines: DataFrame, runner_orders: DataFrame, prices: DataFrame,
         .groupBy("pizza_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .join(prices, "pizza_id")
-        .select((F.col("price") * F.col("_n")).alias("_revenue"), F.lit(None).cast("decimal(18,6)").alias("_km"))
+        .select((F.col("price") * F.col("_n")).alias("_revenue"), F.lit(None).cast(DISTANCE_TYPE).alias("_km"))
     )
     km_rows = delivered_trips(runner_orders).select(
         F.lit(None).cast("decimal(33,2)").alias("_revenue"), F.col("distance_km").alias("_km")
     )
     totals = revenue_rows.unionByName(km_rows).agg(F.sum("_revenue").alias("_revenue"), F.sum("_km").alias("_km"))
     revenue_total = F.col("_revenue").cast("decimal(22,2)")
-    pay = F.round(F.col("_km") * _money(pay_per_km, 3, 2), 2).cast("decimal(22,2)")
+    pay = F.round(F.col("_km").cast("decimal(34,12)") * _money(pay_per_km, 3, 2), 2).cast("decimal(22,2)")
     return totals.select(
         revenue_total.alias("revenue"),
         pay.alias("runner_pay"),

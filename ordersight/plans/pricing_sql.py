@@ -102,7 +102,7 @@ rev AS (
   JOIN pizza_prices p ON c.pizza_id = p.pizza_id
 ),
 km AS (
-  SELECT SUM(TRY_CAST(trim(replace(distance, 'km', '')) AS DECIMAL(18,6))) AS km
+  SELECT SUM(TRY_CAST(trim(replace(distance, 'km', '')) AS DECIMAL(30,12))) AS km
   FROM (SELECT order_id, any_value(distance) AS distance FROM runner_orders
         WHERE pickup_time IS NOT NULL AND pickup_time NOT IN ('', 'null') GROUP BY order_id)
 )

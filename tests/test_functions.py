@@ -70,6 +70,7 @@ def test_measures(spark):
     distances = ["20km", "13.4 km", "23.4", "", "far", "null", None, " 5 km "]
     assert apply(spark, distances, distance_km) == [
         Decimal("20"), Decimal("13.4"), Decimal("23.4"), None, None, None, None, Decimal("5")]
+    assert apply(spark, ["1.23456789km", "1234567890123km"], distance_km) == [Decimal("1.23456789"), Decimal("1234567890123")]
     durations = ["32 minutes", "20 mins", "15 minute", "25mins", "40", "0", "1.5 hours", "null", "", None]
     assert apply(spark, durations, duration_minutes) == [32, 20, 15, 25, 40, 0, 15, None, None, None]
     pickups = ["2020-01-01 18:15:34", "null", "", "2020-02-30 10:00:00", "2020-01-01T18:15:34", None]

@@ -162,6 +162,23 @@ def test_trip_edge_cases(spark):
     assert delivery.delivery_report(lines, trips, seed.rating_submissions(spark)).count() == 5
 
 
+def test_long_distances_keep_their_digits(spark):
+    trips = seed.runner_orders(spark, [(51, 9, "2021-03-07 12:00:00", "1.00024995km", "1 minute", None),
+                                       (52, 8, "2021-03-07 12:00:00", "1234567890123km", "60 minutes", None)])
+    speeds = {r.order_id: r.speed_km_per_hour for r in delivery.delivery_speed(trips).collect()}
+    assert speeds[51] == 60.01 and speeds[52] == 1234567890123.0
+    short = seed.runner_orders(spark).limit(0).union(
+        spark.createDataFrame([(51, 9, "2021-03-07 12:00:00", "0.0166666666 km", "1 minute", None)], seed.runner_orders(spark).schema))
+    assert pricing.net_profit(seed.customer_orders(spark), short, seed.pizza_prices(spark)).first().runner_pay == 0
+
+
+def test_scorecard_speed_leaves_out_trips_without_distance(spark):
+    trips = seed.runner_orders(spark, [(51, 9, "2021-03-07 12:00:00", "0 km", "10 minutes", None),
+                                       (52, 9, "2021-03-07 13:00:00", "10km", "10 minutes", None)])
+    card = delivery.runner_scorecard(seed.runners(spark), trips, seed.rating_submissions(spark)).where("runner_id = 9").first()
+    assert (card.delivered_orders, card.total_km, card.avg_speed) == (2, 10.0, 60.0)
+
+
 def test_ratio_of_huge_sums(spark):
     from ordersight.functions.numeric import round_ratio
     # A customer with 100 billion lines of 10 km each.

@@ -31,14 +31,16 @@ from ordersight.llm.words import shingle_sets
 
 # Documents of a shared shingle that are paired with all others in the first pass.
 LEADERS = 8
-# A shingle counts as common from this many documents in one block of documents on.
-COMMON_IN_BLOCK = 4
+# A shingle counts as common from this many documents in one block of documents on. Of one that is
+# spread thinly over n blocks, some block holds two documents once there are a few times the root of n.
+COMMON_IN_BLOCK = 2
 BLOCK_SHINGLES = 1 << 22
 # The most common shingles that are moved to the end of the order: a table of 8 MB. The
 # shingles beyond it are rarer than one document in so many shingles of the corpus.
 MAX_COMMON = 1 << 19
-# Prefix shingles per fragment, which one task holds in memory.
-FRAGMENT_SHINGLES = 1 << 20
+# Prefix shingles per fragment, which one task holds in memory, and pairs that it holds before repeated ones go.
+FRAGMENT_SHINGLES = 1 << 18
+HELD_PAIRS = 1 << 20
 # Fragments in which the overlaps of candidate pairs are counted.
 OVERLAP_FRAGMENTS = 4
 
@@ -182,16 +184,14 @@ def _meetings(table: pa.Table, percent: int) -> pa.Table:
     lengths = np.diff(np.append(starts, len(keys)))
     start, length = np.repeat(starts, lengths), np.repeat(lengths, lengths)
     rank = np.arange(len(keys)) - start
-    lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    left, right = np.zeros(0, np.int32), np.zeros(0, np.int32)
     for leader in range(LEADERS):
-        right = np.flatnonzero(rank > leader)
-        left = start[right] + leader
-        near = _can_link(sizes, remain, left, right, percent)
-        lefts.append(left[near])
-        rights.append(right[near])
-    left, right = np.concatenate(lefts), np.concatenate(rights)
-    kept = _unique_pairs(nodes[left], nodes[right])
-    left, right = left[kept], right[kept]
+        members = np.flatnonzero(rank > leader).astype(np.int32)
+        led = (start[members] + leader).astype(np.int32)
+        near = _can_link(sizes, remain, led, members, percent)
+        left, right = np.concatenate([left, led[near]]), np.concatenate([right, members[near]])
+        kept = _unique_pairs(nodes[left], nodes[right])
+        left, right = left[kept], right[kept]
     rest = np.flatnonzero((length > LEADERS + 1) & (rank >= LEADERS))
     return pa.table({
         "shingle": pa.concat_arrays([pa.nulls(len(left), pa.int64()), pa.array(keys[rest].view(np.int64))]),
@@ -227,7 +227,7 @@ def _apart(table: pa.Table, percent: int) -> pa.Table:
             lefts.append(np.full(len(right), start + i))
             rights.append(right)
             held += len(right)
-        if held > 4_000_000:
+        if held > HELD_PAIRS:
             left, right = np.concatenate(lefts), np.concatenate(rights)
             kept = _unique_pairs(nodes[left], nodes[right])
             lefts, rights, held = [left[kept]], [right[kept]], 0
@@ -317,8 +317,8 @@ class _Join:
 
     def groups(self) -> DataFrame:
         """``(node, component)`` of all nodes that link with another."""
-        percent, width = self.percent, self.width
-        order = _Order(self.common.toArrow())
+        percent = self.percent
+        order, width = _Order(self.common.toArrow()), self.width
         total = self.profiles.agg(F.sum("n_shingles")).first()[0] or 0
         fragments = 1 + total * (100 - percent) // 100 // FRAGMENT_SHINGLES
         meetings = stored(

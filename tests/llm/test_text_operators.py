@@ -10,9 +10,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ordersight.llm import language_id
+from ordersight.llm import language_id, shingle_join
 from ordersight.llm.decontaminate import benchmark_passages
 from ordersight.llm.language_id import document_languages, identified_documents
 from ordersight.llm.length_histogram import context_totals, length_histogram, tokens_within
@@ -20,6 +21,7 @@ from ordersight.llm.maxent_lm import score_documents
 from ordersight.llm.packing import best_fit, pack
 from ordersight.llm.shingle_join import similar_documents
 from ordersight.llm.token_cache import TokenCache, vocabulary
+from ordersight.llm.words import shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, node string"
 
@@ -63,6 +65,18 @@ def test_similar_documents_match_brute_force(documents):
     assert got == {i: (len(s), roots[i]) for i, s in texts.items()}
 
 
+def test_a_thinly_spread_line_counts_as_common(monkeypatch):
+    """Made-up texts: one in 40 ends in the same line, and a block holds about 40 texts."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 40 * 30)
+    line = words(20, 70)
+    texts = [" ".join(words(30, i) + (line if i % 40 == i // 40 % 40 else [])) for i in range(8000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(8000)), "text": pa.array(texts)})
+    common = {n for rows in shingle_join._profiles(iter(batch.slice(i, 10) for i in range(0, 8000, 10)), 5)
+              for is_document, n in zip(rows["is_document"].to_pylist(), rows["node"].to_pylist()) if not is_document}
+    (_, found), = shingle_sets(pa.array([" ".join(line)]), 5)
+    assert set(found.view(np.int64).tolist()) <= common
+
+
 def test_similar_documents_of_an_empty_table(documents):
     assert similar_documents(documents.limit(0)).collect() == []
 

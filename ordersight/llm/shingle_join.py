@@ -34,7 +34,7 @@ LEADERS = 8
 # A shingle counts as common from this many documents in one block of documents on. Of one that is
 # spread thinly over n blocks, some block holds two documents once there are a few times the root of n.
 COMMON_IN_BLOCK = 2
-BLOCK_SHINGLES = 1 << 22
+BLOCK_SHINGLES = 1 << 21
 # The most common shingles that are moved to the end of the order: a table of 8 MB. The
 # shingles beyond it are rarer than one document in so many shingles of the corpus.
 MAX_COMMON = 1 << 19
@@ -244,16 +244,17 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, wanted: bloom.BlockedBl
     """The shingles of possibly wanted documents, a row per fragment."""
     for batch in batches:
         batch = batch.filter(pa.array(wanted.may_contain(batch["key"].to_numpy())))
-        nodes, numbers, keys = [], [], []
+        nodes, numbers, keys, held = [], [], [], 0
         for _, shingles in shingle_sets(batch["text"], width):
             node, fragment = _node(shingles), _fragment_of(shingles, OVERLAP_FRAGMENTS)
             for number in fragments:
                 nodes.append(node)
                 numbers.append(number)
                 keys.append(shingles[fragment == number].view(np.int64))
-            if sum(map(len, keys[-64:])) > 1 << 20 or len(nodes) >= 4096:
+                held += len(keys[-1])
+            if held > FRAGMENT_SHINGLES:
                 yield _set_rows(nodes, numbers, keys)
-                nodes, numbers, keys = [], [], []
+                nodes, numbers, keys, held = [], [], [], 0
         yield _set_rows(nodes, numbers, keys)
 
 

@@ -8,7 +8,9 @@ them: dynamic programming picks the two disjoint ones that are rarest together.
 
 A shared bigram stands at the same position counted from the start if the change lies behind
 it, and from the end if the change lies before it. The text on its other side is then equal,
-which the index asks for, too. A direct comparison decides about each pair that is found.
+and so is one half of the text on the change's side. The index asks for both, so that a
+bigram which many words share leads to few of them. A direct comparison decides about each
+pair that is found.
 """
 
 from __future__ import annotations
@@ -86,31 +88,45 @@ def _hashes(word: str) -> list[int]:
     return list(accumulate(map(ord, word), lambda text, letter: (text * 1_000_003 + letter) % PRIME, initial=1))
 
 
+def _entries(ahead: list[int], back: list[int], at: int, length: int) -> Iterator[int]:
+    """Keys of the words of ``length`` letters that share the bigram ``at`` and all before it, and half of what follows.
+
+    ``ahead`` and ``back`` hash the beginnings of the word and of its reverse.
+    """
+    rest = length - at - 2
+    if rest >= 0:
+        half = min(rest // 2, len(ahead) - at - 3)
+        yield hash((at, length, ahead[at + 2 + half]))
+        yield hash((at, length, ahead[at + 2], back[min(rest - rest // 2, len(back) - 1)]))
+
+
 def indexed(word: str, frequency: dict[str, int]) -> Iterator[tuple[bool, int]]:
-    """Index entries of a word: whether it is a pivot's, and a hash of the text from the word's start or end through a bigram.
+    """Index entries of a word: whether it looks for others there, and the key.
 
-    All bigrams as rare as the third rarest are indexed.
+    All bigrams as rare as the third rarest are indexed, and the pivots are looked up for words
+    of about the same length.
     """
-    grams = [(frequency[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1)]
+    size = len(word)
+    grams = [(frequency[word[i:i + 2]], word[i:i + 2], i) for i in range(size - 1)]
     limit = sorted(grams)[PREFIX - 1][:2]
     prefix = [gram for gram in grams if gram[:2] <= limit]
     chosen = pivots([i for *_, i in prefix], [n for n, *_ in prefix])
     from_start, from_end = _hashes(word), _hashes(word[::-1])
-    for *_, i in prefix:
-        for text in (from_start[i + 2], -from_end[len(word) - i]):
-            yield False, text
-            if i in chosen:
-                yield True, text
+    for asks, places, lengths in ((False, [i for *_, i in prefix], (size,)), (True, chosen, (size - 1, size, size + 1))):
+        for i in places:
+            for length in lengths:
+                yield from ((asks, key) for key in _entries(from_start, from_end, i, length))
+                yield from ((asks, ~key) for key in _entries(from_end, from_start, size - i - 2, length))
 
 
 def _index(batches: Iterator[pa.RecordBatch], frequency: dict[str, int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), 1024):
             part = batch.slice(first, 1024)
-            entries = [(i, len(word), *entry) for i, word in zip(part["id"].to_pylist(), part["word"].to_pylist(), strict=True)
+            entries = [(i, *entry) for i, word in zip(part["id"].to_pylist(), part["word"].to_pylist(), strict=True)
                        for entry in indexed(word, frequency)]
-            columns = zip(*entries, strict=True) if entries else [()] * 4
-            kinds = {"id": pa.int64(), "length": pa.int32(), "is_pivot": pa.bool_(), "text": pa.int64()}
+            columns = zip(*entries, strict=True) if entries else [()] * 3
+            kinds = {"id": pa.int64(), "asks": pa.bool_(), "key": pa.int64()}
             yield pa.record_batch({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns, strict=True)})
 
 
@@ -122,12 +138,9 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, 2))).alias("gram"))
     # At most 90 x 90 bigrams of the letters that words are made of.
     frequency = {gram: n for gram, n in grams.groupBy("gram").count().collect()}
-    index = stored(words.select("id", "word").mapInArrow(
-        lambda batches: _index(batches, frequency), "id long, length int, is_pivot boolean, text long"), "grams")
-    # The lengths that a near word can have are part of the key, which keeps the lists short.
-    asking = index.where("is_pivot").select("text", F.col("id").alias("a"), F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length"))
-    answering = index.where("not is_pivot").select("text", "length", F.col("id").alias("b"))
-    pairs = asking.join(answering, ["text", "length"]).where("a <> b").select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
+    index = stored(words.select("id", "word").mapInArrow(lambda batches: _index(batches, frequency), "id long, asks boolean, key long"), "grams")
+    asking, answering = index.where("asks").select("key", F.col("id").alias("a")), index.where("not asks").select("key", F.col("id").alias("b"))
+    pairs = asking.join(answering, "key").where("a <> b").select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
     spelled = lambda side: words.select(F.col("id").alias(side), F.col("word").alias(f"{side}_word"))
     return pairs.join(spelled("left"), "left").join(spelled("right"), "right").where(
         F.levenshtein("left_word", "right_word", 1) == 1).select("left", "right")

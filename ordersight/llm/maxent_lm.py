@@ -6,8 +6,8 @@ the last class. The class model is a softmax over hashed features: the previous
 word before it (a skip feature) and both together. Its weights are trained by gradient steps
 in every task, averaged over the cluster after each round.
 
-Counts of frequent tokens travel with the model. All other tokens are sent to shards by
-hash, which count them and return each document's share, so no task holds the vocabulary.
+Counts of frequent tokens travel with the model. All other tokens of a document are joined to
+the stored vocabulary, so no task holds all of it.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ ROUNDS, BATCH, RATE = 2, 8192, 0.35
 # Rows of weights averaged together, and tasks whose weights meet in one group.
 SLICE_ROWS, FAN_IN = 256, 256
 BLOCK_TOKENS = 1 << 22
-SHARD_TOKENS = 1 << 21
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -163,8 +162,8 @@ def _average(table: pa.Table) -> pa.Table:
     })
 
 
-def train(texts: DataFrame) -> tuple[Model, int, int]:
-    """A model of ``texts(text)``, and the number of all and of distinct tokens in them.
+def train(texts: DataFrame) -> tuple[Model, DataFrame, int, int]:
+    """A model of ``texts(text)``, their vocabulary ``(token, count)``, and the number of all and of distinct tokens.
 
     Every text counts and is used for one round of gradient steps. The weights have a fixed
     size, so what reaches the driver does not grow with the corpus.
@@ -185,7 +184,7 @@ def train(texts: DataFrame) -> tuple[Model, int, int]:
             rows = np.flatnonzero(np.frombuffer(used, np.float32) > 0)
             weights[number_ * SLICE_ROWS + rows] = np.frombuffer(new, np.float32).reshape(-1, CLASSES)[rows]
         model = replace(model, weights=weights)
-    return model, total, distinct
+    return model, vocabulary, total, distinct
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
@@ -207,46 +206,16 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
             tokens_of[texts], frequent_of[texts] = np.diff(bounds), np.add.reduceat(known, starts, dtype=np.int64)
             counts_of[texts] = np.add.reduceat(counts, starts)
             model_of[texts] = np.add.reduceat(logs / math.log(10) - model.shares[classes], starts)
-            rare_of += [tokens[a:b][~known[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            rare_of.append(tokens[~known])
+        rare = np.concatenate([np.zeros(0, np.uint64), *rare_of]).view(np.int64)
+        ends = np.cumsum(np.r_[0, tokens_of - frequent_of]).astype(np.int32)
         yield pa.record_batch({
             "row": np.arange(row, row + size), "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": tokens_of,
-            "frequent": frequent_of, "counts": counts_of, "model": model_of, "rare": pa.array(rare_of, pa.binary()),
+            "frequent": frequent_of, "counts": counts_of, "model": model_of, "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)),
         })
         row += size
 
 
-def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """One row per batch and shard with the tokens that belong there."""
-    for batch in batches:
-        rare = batch["rare"].to_pylist()
-        tokens = np.frombuffer(b"".join(rare), np.uint64)
-        if not len(tokens):
-            continue
-        # The lowest bit says whether the token counts: those of held-out texts don't.
-        rows = batch["row"].to_numpy() * 2 + ~batch["held_out"].to_numpy(zero_copy_only=False)
-        rows = np.repeat(rows, [len(r) // 8 for r in rare])
-        shard = ((tokens >> np.uint64(40)) * np.uint64(shards)) >> np.uint64(24)
-        order = np.argsort(shard, kind="stable")
-        found, starts = np.unique(shard[order], return_index=True)
-        parts = np.split(order, starts[1:])
-        yield pa.record_batch({
-            "shard": found.astype(np.int64), "rows": pa.array([rows[p].tobytes() for p in parts], pa.binary()),
-            "tokens": pa.array([tokens[p].tobytes() for p in parts], pa.binary()),
-        })
-
-
-def _count_rare(table: pa.Table) -> pa.Table:
-    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.int64)
-    tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint64)
-    _, places = np.unique(tokens, return_inverse=True)
-    counts = np.bincount(places, rows & 1)[places]
-    found, owners = np.unique(rows >> 1, return_inverse=True)
-    return pa.table({
-        "row": found, "rare_known": np.bincount(owners, counts > 0).astype(np.int64),
-        "rare_counts": np.bincount(owners, np.log10(counts + 1)),
-    })
-
-
 def score_documents(documents: DataFrame) -> DataFrame:
     """Train on ``documents(doc_id, text)`` but for a seventh, and score all of them.
 
@@ -259,16 +228,14 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """
     seventh = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
     marked = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), (seventh == 2).alias("held_out"))
-    model, total, distinct = train(marked.where("not held_out"))
+    model, vocabulary, total, distinct = train(marked.where("not held_out"))
     scored = stored(marked.mapInArrow(
         lambda batches: _score(batches, model),
-        "row long, doc_id long, held_out boolean, n_tokens long, frequent long, counts double, model double, rare binary"), "scores")
-    rare = scored.agg(F.sum(F.col("n_tokens") - F.col("frequent"))).first()[0] or 0
-    shards = 1 + rare // SHARD_TOKENS
+        "row long, doc_id long, held_out boolean, n_tokens long, frequent long, counts double, model double, rare array<long>"), "scores")
+    # A token outside the frequent ones makes up at most one in so many tokens, so no key is hot.
     shares = (
-        scored.select("row", "held_out", "rare").mapInArrow(lambda batches: _deal(batches, shards), "shard long, rows binary, tokens binary")
-        .groupBy("shard").applyInArrow(_count_rare, "row long, rare_known long, rare_counts double")
-        .groupBy("row").agg(F.sum("rare_known").alias("rare_known"), F.sum("rare_counts").alias("rare_counts"))
+        scored.select("row", F.explode("rare").alias("token")).join(vocabulary, "token").groupBy("row")
+        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_counts"))
     )
     counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
     return scored.drop("rare").join(shares, "row", "left").select(

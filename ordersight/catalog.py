@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import delivery, ingredients, loyalty, orders, planning, pricing, ratings, trends
+from ordersight.plans import couriers, delivery, ingredients, ledger, loyalty, orders, planning, pricing, ratings, summaries, trends
 from ordersight.sources import loads
-from ordersight.streaming import hourly
+from ordersight.streaming import alerts, hourly
 from ordersight.streaming import ratings as rating_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -16,7 +16,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Job name -> function of ``(spark, base_dir)``; names match the analyses."""
-    modules = (loyalty, orders, delivery, ratings, ingredients, pricing, trends, planning, loads, hourly, rating_stream)
+    modules = (loyalty, orders, delivery, ratings, ingredients, pricing, trends, planning, couriers, summaries, ledger,
+               loads, hourly, rating_stream, alerts)
     found: dict[str, Job] = {}
     for module in modules:
         for attribute in dir(module):

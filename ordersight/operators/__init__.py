@@ -7,9 +7,11 @@
 * ``ingredients`` - what a line or an order's pizza carries.
 * ``pricing`` - loyalty points.
 * ``lookups`` - bounded id-to-name dictionaries.
+* ``history`` - sums and maxima of all that came before, over long histories.
 """
 
 from ordersight.operators.cleaning import clean_order_lines, clean_trips, delivered_trips, lines_of_delivered
+from ordersight.operators.history import so_far
 from ordersight.operators.ingredients import pair_items, with_line_items
 from ordersight.operators.lists import explode_tokens, ordered_list
 from ordersight.operators.lookups import dictionary
@@ -31,6 +33,7 @@ __all__ = [
     "pair_items",
     "points",
     "relative_to_anchor",
+    "so_far",
     "top_one",
     "top_per_group",
     "with_line_items",

@@ -28,6 +28,15 @@ RAW_SCHEMAS: dict[str, str] = {
     "pizza_prices": "pizza_id BIGINT, price DECIMAL(12,2)",
     "topping_surcharges": "topping_id BIGINT, surcharge DECIMAL(12,2)",
     "rating_submissions": "order_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ",
+    "order_cancellations": "order_id BIGINT, cancelled_at TIMESTAMP_NTZ",
+    "trip_corrections": (
+        "correction_id BIGINT, order_id BIGINT, runner_id BIGINT, pickup_time STRING, distance STRING, "
+        "duration STRING, cancellation STRING"
+    ),
+    "customer_orders_resent": (
+        "order_id BIGINT, customer_id BIGINT, pizza_id BIGINT, exclusions STRING, "
+        "extras STRING, order_time TIMESTAMP_NTZ"
+    ),
 }
 
 # Column types the loyalty load stores: ids and prices as 32-bit integers.

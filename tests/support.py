@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "menu", "members", "purchases", "runners", "customer_orders", "runner_orders",
     "pizza_names", "pizza_recipes", "pizza_toppings", "pizza_prices", "topping_surcharges", "rating_submissions",
+    "order_cancellations", "trip_corrections", "customer_orders_resent",
 )
 
 

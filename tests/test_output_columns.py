@@ -177,6 +177,24 @@ SCHEMAS = [
      "sales decimal(22,2), courier_pay decimal(22,2), margin decimal(23,2)"),
     ("ordersight.plans.planning", "daily_order_sketches_store_job",
      "order_date date, day_orders double, week_orders double"),
+    ("ordersight.plans.ledger", "order_ledger_correct_job",
+     "order_id bigint, customer_id bigint, order_time timestamp_ntz, runner_id bigint, outcome string, pizzas bigint, "
+     "sales decimal(22,2), courier_pay decimal(22,2), margin decimal(23,2)"),
+    ("ordersight.plans.couriers", "rating_training_rows_job",
+     "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, rating int, trips_before bigint, ratings_before bigint, "
+     "mean_rating_before double, last_rating_before int"),
+    ("ordersight.plans.couriers", "courier_shifts_job",
+     "runner_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz, trips bigint, busy_seconds bigint, shared_trips bigint"),
+    ("ordersight.plans.summaries", "delivery_service_levels_job",
+     "order_month date, hour_of_day int, deliveries bigint, median_min bigint, p90_min bigint, p99_min bigint"),
+    ("ordersight.plans.summaries", "customer_rfm_scores_job",
+     "customer_id string, last_visit date, visits bigint, spend bigint, recency_score int, frequency_score int, spend_score int"),
+    ("ordersight.plans.summaries", "sales_cube_job",
+     "order_month date, weekday_number int, pizza_id bigint, all_pizzas boolean, pizzas bigint, orders bigint, customers bigint, sales decimal(22,2)"),
+    ("ordersight.plans.summaries", "order_lines_reconcile_job",
+     "order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, order_time timestamp_ntz, stored_lines bigint, resent_lines bigint"),
+    ("ordersight.streaming.alerts", "stuck_order_alerts_job",
+     "order_id bigint, placed_at timestamp_ntz, due_at timestamp_ntz, runner_id bigint, closed_at timestamp_ntz"),
 ]
 
 

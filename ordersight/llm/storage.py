@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.session import shared_dir
 
+# Rows that a Python worker gets at once. Spark's default, 10,000 whole texts, takes a good share
+# of an executor's memory: once in the worker and twice in the buffers that lead there.
+BATCH_ROWS, BATCH_SETTING = 2000, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A folder path that no other run uses, below the cluster's shared folder."""
@@ -20,9 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read finished files, so a lost executor repeats only its own tasks.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, rows = fresh_dir(spark, name), spark.conf.get(BATCH_SETTING)
+    if not 0 < int(rows) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, rows)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

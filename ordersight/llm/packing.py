@@ -101,6 +101,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: i
             if documents == PACKED_TOGETHER:
                 yield packed()
                 pieces, documents = [], 0
+        pa.default_memory_pool().release_unused()  # else an idle worker keeps some 100 MB
     yield packed()
 
 

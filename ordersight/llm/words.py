@@ -50,6 +50,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         end = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, side="right")) - 1)
         yield at, texts.slice(at, end - at)
         at = end
+    pa.default_memory_pool().release_unused()  # else an idle worker keeps some 100 MB
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

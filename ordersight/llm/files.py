@@ -12,9 +12,11 @@ import posixpath
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.llm.storage import stored
+
 
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
@@ -41,14 +43,31 @@ class Output:
         self.files.move(self.temporary, self.path)
 
 
-def in_shards(rows: DataFrame, key: str, width: int, *then: Column | str) -> DataFrame:
-    """``rows`` dealt out by ranges of ``width`` keys and sorted, with a ``shard`` column.
+def in_shards(rows: DataFrame, key: str, sizes: DataFrame, target: int, *then: Column | str) -> DataFrame:
+    """``rows`` in order of ``key``, dealt out in shards of about ``target`` bytes, rows or the like, with a ``shard`` column.
+
+    ``sizes`` has ``key`` and ``size`` of whatever counts. It is summed up in ranges of keys, about
+    four for each shard, and a key's place among all sizes is read off its place in its range. So
+    shards are even whether keys are dense, far apart or clustered. A shard rises with its keys and
+    holds all rows of each of them. Rows without a key go to shards below 0 by their other columns.
 
     All rows of a shard are in one partition, in order, so a shard's content does not
-    depend on how many tasks there are. Rows without a key form the shard -1.
+    depend on how many tasks there are.
     """
-    shard = F.coalesce(F.floor(F.col(key) / width), F.lit(-1)).cast("long")
-    return rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", key, *then)
+    place, has_key = F.col(key).cast("double"), F.col(key).isNotNull()
+    found = sizes.agg(
+        F.min(place).alias("low"), F.max(place).alias("high"), F.sum(F.when(has_key, F.col("size"))).alias("keyed"), F.sum(F.when(~has_key, F.col("size"))).alias("rest")).first()
+    low, count = found.low or 0.0, 4 * ((found.keyed or 0) // target + 1)
+    width = max(1.0, ((found.high or 0.0) - low) / count)
+    key_range = F.floor((place - low) / width)
+    ranges = sizes.where(has_key).groupBy(key_range.alias("range")).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.sum("size").alias("held"))
+    before = F.coalesce(F.sum("held").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = stored(ranges.withColumn("before", before), "ranges")
+    without_key = -1 - F.pmod(F.xxhash64(*then), F.lit((found.rest or 0) // target + 1))
+    share = (place - F.col("first")) / (F.col("last") - F.col("first") + 1)
+    shard = F.coalesce(F.floor((F.col("before") + F.col("held") * share) / target), F.col("range"))
+    return rows.withColumn("range", F.coalesce(key_range, without_key)).join(ranges, "range", "left").select(
+        *rows.columns, shard.alias("shard")).repartition("shard").sortWithinPartitions("shard", key, *then)
 
 
 def one_task_per_file(manifest: DataFrame) -> DataFrame:

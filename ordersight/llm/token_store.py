@@ -23,8 +23,8 @@ from ordersight.llm.token_cache import token_cache, vocabulary
 
 MAGIC = b"DACIDS01"
 BLOCK_BITS = 512
-# Ids of neighbouring documents that share a shard, and the tokens after which a file is closed.
-SHARD_WIDTH = 4096
+# Neighbouring documents that share a shard, and the tokens after which a file is closed.
+SHARD_DOCUMENTS = 4096
 FILE_TOKENS = 1 << 22
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
@@ -155,7 +155,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int)
     that id alone. Rows without ``doc_id`` come first and repeated rows are all stored.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    manifest = in_shards(rows, "doc_id", SHARD_WIDTH, "text").select("shard", "doc_id", "text").mapInArrow(
+    manifest = in_shards(rows, "doc_id", rows.select("doc_id", F.lit(1).alias("size")), SHARD_DOCUMENTS, "text").select("shard", "doc_id", "text").mapInArrow(
         lambda batches: _write(batches, folder, tokenizer, end_id), "shard long, part long, name string, tokens long")
     manifest.write.parquet(f"{folder}/manifest")
     files = documents.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest")

@@ -1,7 +1,7 @@
 """A deterministic, sharded WARC writer and its reader.
 
-Pages are dealt out by ranges of their ids and sorted. A shard's records go to numbered
-files, each a row of gzip members that is closed once it has reached a compressed size.
+Pages are sorted by their ids and cut into shards of about equal size. A shard's records go to
+numbered files, each a row of gzip members that is closed once it has reached a compressed size.
 Record ids, headers and digests follow from the content alone, so a run over equal input
 writes equal files. Of pages with equal payloads the one with the smallest id is stored
 whole, as a response; the others are revisit records that refer to it.
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.files import Output, in_shards, one_task_per_file, open_folder
 from ordersight.llm.storage import fresh_dir, read_input
 
-SHARD_WIDTH = 2048
+# Payload bytes of a shard, and the compressed bytes after which one of its files is closed.
+SHARD_BYTES = 64 << 20
 FILE_BYTES = 64 << 20
 WARC_DATE = "2020-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -99,7 +100,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
         yield finished()
 
 
-def write_warc(pages: DataFrame, folder: str) -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write ``pages(page_id, url, html)`` as WARC files and return the manifest ``(name, records, bytes)``.
 
     A null html is an empty payload and a null url an empty target. Rows without
@@ -114,7 +115,8 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
     rows = pages.select(
         "page_id", F.lit(None).cast("long").alias("first_id"), F.lit(None).cast("string").alias("digest"), F.lit(True).alias("is_page"), "url", "html").unionByName(
         notes.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
-    manifest = in_shards(rows, "page_id", SHARD_WIDTH, "is_page", "url", "html").mapInArrow(
+    sizes = pages.select("page_id", F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
+    manifest = in_shards(rows, "page_id", sizes, shard_bytes, "is_page", "url", "html").mapInArrow(
         lambda batches: _write(batches, folder), "name string, records long, bytes long")
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest")

@@ -65,6 +65,27 @@ def test_page_archive_round_trip(spark, scratch_dir):
             assert a.read() == b.read()
 
 
+def test_archives_are_cut_by_size(spark, scratch_dir):
+    # Made up for the test: ids far apart, ids in a cluster with two stray ones, and pages without an id.
+    page = lambda ids: spark.createDataFrame([(i, "u", f"{n:0100}") for n, i in enumerate(ids)], "page_id long, url string, html string")
+    far = page(range(0, 3000 * 1_000_003, 1_000_003))
+    assert [r.records for r in write_warc(far, f"{scratch_dir}/far").collect()] == [3000]
+    for name, ids in {"clustered": [-(1 << 62), *range(2000), 1 << 62], "unknown": [None] * 2000}.items():
+        manifest = write_warc(page(ids), f"{scratch_dir}/{name}", shard_bytes=20_000)
+        counts = [r.records for r in manifest.collect()]
+        assert sum(counts) == len(ids) and 10 <= len(counts) <= 13 and max(counts) <= 300
+        got = [r.page_id for r in read_warc(manifest, f"{scratch_dir}/{name}").collect()]
+        assert sorted(got, key=str) == sorted(ids, key=str)
+
+
+def test_empty_tables_give_empty_archives(spark, scratch_dir):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, shard string, size string")
+    assert read_warc(write_warc(pages, f"{scratch_dir}/pages"), f"{scratch_dir}/pages").collect() == []
+    documents = spark.createDataFrame([], "doc_id long, text string, range string")
+    manifest = write_tokens(documents, f"{scratch_dir}/tokens", vocabulary("byte_bpe_50k.json"), end_id=2)
+    assert read_tokens(manifest, f"{scratch_dir}/tokens").collect() == []
+
+
 def test_page_archive_stores_every_payload_of_a_page(spark, scratch_dir):
     # Made up for the test: page 5 was fetched three times, and page 7 twice.
     rows = [(3, "u", "old"), (5, "u", "old"), (5, "u", "new"), (5, "u", "third"), (7, "u", "new"), (7, "u", "old")]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.session import shared_dir
 
-# Rows that a Python worker gets at once. Spark's default, 10,000 whole texts, takes a good share
-# of an executor's memory: once in the worker and twice in the buffers that lead there.
-BATCH_ROWS, BATCH_SETTING = 2000, "spark.sql.execution.arrow.maxRecordsPerBatch"
+# What a Python worker gets at once. Spark's default, 10,000 whole texts of any length, takes a good
+# share of an executor's memory: once in the worker and twice in the buffers that lead there.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -25,13 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read finished files, so a lost executor repeats only its own tasks.
     """
     spark = df.sparkSession
-    path, rows = fresh_dir(spark, name), spark.conf.get(BATCH_SETTING)
-    if not 0 < int(rows) <= BATCH_ROWS:
-        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    path, before = fresh_dir(spark, name), {k: spark.conf.get(k) for k in BATCH_LIMITS}
+    for k, limit in BATCH_LIMITS.items():
+        spark.conf.set(k, limit)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(BATCH_SETTING, rows)
+        for k, value in before.items():
+            spark.conf.set(k, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -9,13 +9,15 @@ an entry for each; marks inside the vocabulary show where a word's ids begin or
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 
 import numpy as np
 
-# Words kept per worker, about 200 bytes each; a full cache starts anew.
-MAX_WORDS = 600_000
+# Words kept per worker, about 200 bytes each. A full cache starts anew with the words that it met
+# first, which are mostly the frequent ones.
+MAX_WORDS, FIRST_WORDS = 400_000, 150_000
 # What byte-level vocabularies write for a blank, and others at the end of a run of letters or signs.
 BLANK, END_OF_RUN = "\u0120", "</w>"
 # White space other than blanks and line ends, and the mark of a text's first word.
@@ -84,7 +86,7 @@ class TokenCache:
 
     def _learn(self, words: list[str]) -> None:
         if len(self.words) > MAX_WORDS:
-            self.words.clear()
+            self.words = dict(itertools.islice(self.words.items(), FIRST_WORDS))
         new = {w: self._marks(w) for w in words if w not in self.words}
         joined = [w for w, marks in new.items() if marks]
         found = self._together(joined, [new[w] for w in joined]) if joined else []

@@ -174,6 +174,13 @@ WHERE l.pizza_id IS NOT NULL
 GROUP BY i.topping_name HAVING SUM(i.qty) > 0
 """
 
+WEEKLY_TOPPING_USE = "WITH" + _TOKENS + "," + _LINE_ITEMS + "," + _DELIVERED + """
+SELECT CAST(date_trunc('week', l.order_time) AS DATE) AS week_start, t.topping_id, CAST(SUM(i.qty) AS BIGINT) AS used
+FROM line_items i JOIN lines l ON l.line_id = i.line_id JOIN delivered d ON d.order_id = l.order_id JOIN pizza_toppings t USING (topping_name)
+WHERE l.pizza_id IS NOT NULL AND l.order_time IS NOT NULL
+GROUP BY 1, 2 HAVING SUM(i.qty) > 0
+"""
+
 TOPPING_TOKENS = "WITH" + _TOKENS + """
 SELECT k.order_id, k.pizza_id, k.kind, k.pos AS position, k.token, k.tid AS topping_id, t.topping_name
 FROM tokens k LEFT JOIN pizza_toppings t ON t.topping_id = k.tid

@@ -193,6 +193,8 @@ SCHEMAS = [
      "order_month date, weekday_number int, pizza_id bigint, all_pizzas boolean, pizzas bigint, orders bigint, customers bigint, sales decimal(22,2)"),
     ("ordersight.plans.summaries", "order_lines_reconcile_job",
      "order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, order_time timestamp_ntz, stored_lines bigint, resent_lines bigint"),
+    ("ordersight.plans.forecasts", "topping_demand_forecast_job",
+     "week_start date, topping_id bigint, topping_name string, forecast double, actual bigint"),
     ("ordersight.streaming.alerts", "stuck_order_alerts_job",
      "order_id bigint, placed_at timestamp_ntz, due_at timestamp_ntz, runner_id bigint, closed_at timestamp_ntz"),
 ]

@@ -17,7 +17,7 @@ import numpy as np
 
 # Words kept per worker, about 200 bytes each. A full cache starts anew with the words that it met
 # first, which are mostly the frequent ones.
-MAX_WORDS, FIRST_WORDS = 400_000, 150_000
+MAX_WORDS, FIRST_WORDS = 600_000, 200_000
 # What byte-level vocabularies write for a blank, and others at the end of a run of letters or signs.
 BLANK, END_OF_RUN = "\u0120", "</w>"
 # White space other than blanks and line ends, and the mark of a text's first word.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.storage import read_input
-from ordersight.llm.token_cache import token_cache, vocabulary
+from ordersight.llm.token_cache import MAX_WORDS, token_cache, vocabulary
 
 # Documents that are packed together; their pieces are all that a task holds.
 PACKED_TOGETHER = 1 << 17
@@ -75,8 +75,8 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], i
     return windows, offsets, used
 
 
-def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    cache, end = token_cache(path), np.array([end_id], "<u4").tobytes()
+def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int, cached_words: int) -> Iterator[pa.RecordBatch]:
+    cache, end = token_cache(path, cached_words), np.array([end_id], "<u4").tobytes()
     next_id = TaskContext.get().partitionId() << 40
     pieces: list[tuple] = []
     documents = 0
@@ -105,7 +105,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: i
     yield packed()
 
 
-def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, cached_words: int = MAX_WORDS) -> DataFrame:
     """One row per piece of a document: where its token ids start and where they are placed.
 
     Columns: ``doc_id``, ``start`` (ids of the document before the piece), ``length``,
@@ -113,9 +113,10 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
     ``sequence_id`` and ``offset`` in that sequence. ``tokenizer`` is a vocabulary file that
     every executor can read. Each document ends with ``end_id``; a null or empty text is
     that id alone. Repeated rows and rows without ``doc_id`` are packed like any other.
+    Python workers keep the ids of up to ``cached_words`` words, about 200 bytes each.
     """
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _pack(batches, tokenizer, capacity, end_id), _SCHEMA)
+        lambda batches: _pack(batches, tokenizer, capacity, end_id, cached_words), _SCHEMA)
 
 
 def pack_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ import re
 
 import numpy as np
 
-# Words kept per worker, about 200 bytes each. A full cache starts anew with the words that it met
-# first, which are mostly the frequent ones.
-MAX_WORDS, FIRST_WORDS = 600_000, 200_000
+# Words kept per worker, about 200 bytes each. A full cache starts anew with the third of its words
+# that it met first, which are mostly the frequent ones.
+MAX_WORDS = 600_000
 # What byte-level vocabularies write for a blank, and others at the end of a run of letters or signs.
 BLANK, END_OF_RUN = "\u0120", "</w>"
 # White space other than blanks and line ends, and the mark of a text's first word.
@@ -27,13 +27,14 @@ _UNUSUAL = re.compile(r"[^\S \n]|\0")
 class TokenCache:
     """``encode(text)`` gives the ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_words: int = MAX_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.max_words = max_words
         # Some vocabularies drop blanks, others keep the blank before a word in its first token.
         self.keeps_blanks = self._ids([" a"]) != self._ids(["a"])
         vocabulary = self.tokenizer.get_vocab()
@@ -85,8 +86,8 @@ class TokenCache:
         return [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) > MAX_WORDS:
-            self.words = dict(itertools.islice(self.words.items(), FIRST_WORDS))
+        if len(self.words) > self.max_words:
+            self.words = dict(itertools.islice(self.words.items(), self.max_words // 3))
         new = {w: self._marks(w) for w in words if w not in self.words}
         joined = [w for w, marks in new.items() if marks]
         found = self._together(joined, [new[w] for w in joined]) if joined else []
@@ -101,9 +102,9 @@ class TokenCache:
 
 
 @functools.cache
-def token_cache(path: str) -> TokenCache:
-    """The worker's cache for one vocabulary file."""
-    return TokenCache(path)
+def token_cache(path: str, max_words: int = MAX_WORDS) -> TokenCache:
+    """The worker's cache for one vocabulary file. It stays in memory while the worker is idle."""
+    return TokenCache(path, max_words)
 
 
 def vocabulary(name: str) -> str:

@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordersight.llm import token_cache
 from ordersight.llm.token_cache import TokenCache, vocabulary
 from ordersight.llm.token_store import DirectCodes, read_tokens, write_tokens
 from ordersight.llm.url_filter import RULES, judge_urls
@@ -29,12 +28,10 @@ def test_direct_codes_give_any_token():
     assert len(DirectCodes.encode(ids[:0]).slice(0, 0)) == 0
 
 
-def test_full_word_cache_gives_the_same_ids(monkeypatch):
-    monkeypatch.setattr(token_cache, "MAX_WORDS", 20)
-    monkeypatch.setattr(token_cache, "FIRST_WORDS", 5)
+def test_full_word_cache_gives_the_same_ids():
     path = vocabulary("byte_bpe_50k.json")
     texts = [" ".join(f"word{i * k % 37}" for i in range(1, 15)) for k in range(1, 30)]
-    small = TokenCache(path)
+    small = TokenCache(path, max_words=20)
     assert [small.encode(text) for text in texts] == [TokenCache(path)._ids([text])[0] for text in texts]
     assert len(small.words) <= 20 + 14
 

@@ -17,6 +17,9 @@ from ordersight.llm.shingle_join import similar_documents
 from ordersight.llm.storage import read_input, stored
 from ordersight.llm.token_cache import vocabulary
 
+# Words whose token ids a Python worker keeps after packing, while it serves other stages.
+CACHED_WORDS = 100_000
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; null texts and texts without letters go."""
@@ -55,7 +58,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack(docs, vocabulary("word_bpe_49k.json"))
+    return pack(docs, vocabulary("word_bpe_49k.json"), cached_words=CACHED_WORDS)
 
 
 STAGES = [

@@ -6,7 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import couriers, delivery, forecasts, ingredients, ledger, loyalty, orders, planning, pricing, ratings, summaries, trends
+from ordersight.plans import (
+    couriers,
+    delivery,
+    fairness,
+    forecasts,
+    ingredients,
+    ledger,
+    loyalty,
+    orders,
+    planning,
+    pricing,
+    promises,
+    ratings,
+    summaries,
+    trends,
+)
 from ordersight.sources import loads
 from ordersight.streaming import alerts, hourly
 from ordersight.streaming import ratings as rating_stream
@@ -17,7 +32,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Job name -> function of ``(spark, base_dir)``; names match the analyses."""
     modules = (loyalty, orders, delivery, ratings, ingredients, pricing, trends, planning, couriers, summaries, ledger, forecasts,
-               loads, hourly, rating_stream, alerts)
+               promises, fairness, loads, hourly, rating_stream, alerts)
     found: dict[str, Job] = {}
     for module in modules:
         for attribute in dir(module):

@@ -195,6 +195,10 @@ SCHEMAS = [
      "order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, order_time timestamp_ntz, stored_lines bigint, resent_lines bigint"),
     ("ordersight.plans.forecasts", "topping_demand_forecast_job",
      "week_start date, topping_id bigint, topping_name string, forecast double, actual bigint"),
+    ("ordersight.plans.promises", "arrival_time_promises_job",
+     "order_id bigint, order_time timestamp_ntz, expected_min double, promised_min double, actual_min bigint"),
+    ("ordersight.plans.fairness", "fair_courier_ratings_job",
+     "runner_id bigint, rated_orders bigint, mean_rating double, fair_rating double"),
     ("ordersight.streaming.alerts", "stuck_order_alerts_job",
      "order_id bigint, placed_at timestamp_ntz, due_at timestamp_ntz, runner_id bigint, closed_at timestamp_ntz"),
 ]

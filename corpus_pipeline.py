@@ -14,7 +14,7 @@ from ordersight.llm.decontaminate import benchmark_passages
 from ordersight.llm.language_id import identified_documents
 from ordersight.llm.packing import pack
 from ordersight.llm.shingle_join import similar_documents
-from ordersight.llm.storage import read_input, stored
+from ordersight.llm.storage import passing_tables, read_input, stored
 from ordersight.llm.token_cache import vocabulary
 
 # Words whose token ids a Python worker keeps after packing, while it serves other stages.
@@ -40,19 +40,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A row without ``doc_id`` is kept only if none of its group has one.
     """
     rows = _numbered(docs)
-    groups = stored(
-        similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id"), "groups")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
-    kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
-    copies = stored(groups.join(kept, "row", "left_anti").select("row"), "copies")
+    with passing_tables(spark):
+        groups = stored(
+            similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id"), "groups")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
+        kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+        copies = stored(groups.join(kept, "row", "left_anti").select("row"), "copies", lasting=True)
     return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rows that hold no benchmark item."""
     rows = _numbered(docs)
-    passages = benchmark_passages(rows.select(F.col("row").alias("doc_id"), "document.text"), read_input(spark, sf_dir, "benchmark"))
-    found = stored(passages.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    with passing_tables(spark):
+        passages = benchmark_passages(rows.select(F.col("row").alias("doc_id"), "document.text"), read_input(spark, sf_dir, "benchmark"))
+        found = stored(passages.select(F.col("doc_id").alias("row")).distinct(), "leaks", lasting=True)
     return rows.join(found, "row", "left_anti").select("document.*")
 
 

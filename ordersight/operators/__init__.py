@@ -7,6 +7,7 @@
 * ``ingredients`` - what a line or an order's pizza carries.
 * ``pricing`` - loyalty points.
 * ``lookups`` - bounded id-to-name dictionaries.
+* ``dealing`` - rows dealt out by key, so that a task's memory stays small.
 * ``history`` - sums and maxima of all that came before, over long histories.
 """
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import clock_minutes_between
 from ordersight.operators.cleaning import LINE_COLUMNS, lines_of_delivered
+from ordersight.operators.dealing import dealt_by
 from ordersight.operators.history import so_far
 from ordersight.plans.delivery import delivered_orders_with_lines
 from ordersight.session import output_dir
@@ -22,6 +23,8 @@ SERVICE_LEVELS = {"median_min": 50, "p90_min": 90, "p99_min": 99}
 SCORES = 5
 # Money is ranked in pieces of this size, whose counts are carried over.
 SPEND_PIECE = 1000
+# Properties of a line that the sales cube keeps or totals.
+CUBE = {"order_month": "date", "weekday_number": "int", "pizza_id": "bigint"}
 # The month that the till has sent again.
 RESENT_FROM, RESENT_TO = "2021-06-01", "2021-07-01"
 
@@ -68,18 +71,47 @@ def customer_rfm_scores(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return result.select("customer_id", "last_visit", "visits", "spend", "recency_score", "frequency_score", "spend_score")
 
 
+def _cube_cells() -> list[F.Column]:
+    """The eight cells that a line counts in: each way to keep or total its :data:`CUBE` properties.
+
+    ``totalled`` has a bit per totalled property, which tells a total from a NULL of the lines.
+    """
+    return [
+        F.struct(F.lit(totalled).alias("totalled"), *[
+            (F.lit(None).cast(kind) if totalled >> i & 1 else F.col(name)).alias(name) for i, (name, kind) in enumerate(CUBE.items())])
+        for totalled in range(2 ** len(CUBE))]
+
+
+def _distinct_in_cells(lines: DataFrame, column: str) -> DataFrame:
+    """``(cell, <column>)``: how many distinct values of ``column`` each cell of the cube has.
+
+    A value's lines fold to the sets of cells that it occurs in, which the calendar and the menu bound.
+    """
+    sets = lines.where(F.col(column).isNotNull()).groupBy(column).agg(
+        *[F.collect_set(cell).alias(f"cells_{i}") for i, cell in enumerate(_cube_cells())])
+    return sets.select(F.explode(F.concat(*sets.columns[1:])).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias(column))
+
+
 def sales_cube(lines: DataFrame, runner_orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Delivered pizzas, orders, customers and sales by month, weekday and pizza, with every subtotal.
 
     A totalled column is NULL; ``all_pizzas`` tells a total over pizzas from lines without a
-    ``pizza_id``. Equal lines of an order are counted before they are copied to the subtotals.
+    ``pizza_id``. Lines are counted per month, weekday and pizza before they are copied to the subtotals.
     """
-    folded = lines_of_delivered(lines, runner_orders).groupBy(
-        "order_id", "customer_id", F.to_date(F.trunc("order_time", "month")).alias("order_month"), F.dayofweek("order_time").alias("weekday_number"), "pizza_id",
-    ).agg(F.count(F.lit(1)).alias("pizzas")).join(prices, "pizza_id", "left")
-    return folded.cube("order_month", "weekday_number", "pizza_id").agg(
-        (F.grouping("pizza_id") == 1).alias("all_pizzas"), F.sum("pizzas").alias("pizzas"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"), F.coalesce(F.sum(F.col("price") * F.col("pizzas")), F.lit(0)).cast("decimal(22,2)").alias("sales"))
+    delivered = lines_of_delivered(lines, dealt_by(runner_orders, "order_id")).select(
+        "order_id", "customer_id", F.to_date(F.trunc("order_time", "month")).alias("order_month"), F.dayofweek("order_time").alias("weekday_number"), "pizza_id")
+    sold = (
+        delivered.groupBy(*CUBE).agg(F.count(F.lit(1)).alias("pizzas")).join(prices, "pizza_id", "left")
+        .select(F.explode(F.array(*_cube_cells())).alias("cell"), "pizzas", (F.col("price") * F.col("pizzas")).alias("sales"))
+        .groupBy("cell").agg(F.sum("pizzas").alias("pizzas"), F.sum("sales").alias("sales"))
+    )
+    parts = sold.unionByName(_distinct_in_cells(delivered, "order_id"), allowMissingColumns=True).unionByName(
+        _distinct_in_cells(delivered, "customer_id"), allowMissingColumns=True)
+    none = F.lit(0).cast("bigint")
+    return parts.groupBy("cell").agg(
+        F.max("pizzas").alias("pizzas"), F.coalesce(F.max("order_id"), none).alias("orders"), F.coalesce(F.max("customer_id"), none).alias("customers"),
+        F.coalesce(F.max("sales"), F.lit(0)).cast("decimal(22,2)").alias("sales"),
+    ).select(*[f"cell.{name}" for name in CUBE], (F.col("cell.totalled") >= 4).alias("all_pizzas"), "pizzas", "orders", "customers", "sales")
 
 
 def order_lines_reconcile(stored: DataFrame, resent: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersight.operators.cleaning import clean_trips
+from ordersight.operators.dealing import dealt_by
 from ordersight.plans.pricing import PAY_PER_KM
 from ordersight.plans.trends import daily_order_sketches
 from ordersight.session import output_dir
@@ -112,7 +113,10 @@ def orphan_references(tables: Tables) -> DataFrame:
     for (source, column), targets in REFERENCES.items():
         ids = tables.get(source).where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
         for target in targets:
-            found.append(ids.join(tables.get(target).select(column), column, "left_anti").select(
+            held = tables.get(target).select(column)
+            # Only order ids are as many as the rows.
+            held = dealt_by(held, column) if column == "order_id" else held
+            found.append(ids.join(held, column, "left_anti").select(
                 F.lit(f"{source}.{column}").alias("source"), F.lit(target).alias("target"),
                 F.col(column).cast("bigint").alias("missing_id"), "occurrences"))
     return reduce(DataFrame.unionByName, found)

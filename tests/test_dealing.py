@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ordersight.plans import summaries
+from ordersight.plans import planning, summaries
 from tests import seed
 from tests.test_plans import plan_text
 
@@ -21,3 +21,7 @@ def t(spark):
 def test_sales_cube_copies_no_order_to_the_subtotals(t):
     text = plan_text(summaries.sales_cube(t.get("customer_orders"), t.get("runner_orders"), t.get("pizza_prices")))
     assert "REPARTITION_BY_NUM" in text and "Expand" not in text
+
+
+def test_orphan_references_keep_their_partitions(t):
+    assert "REPARTITION_BY_NUM" in plan_text(planning.orphan_references(t))

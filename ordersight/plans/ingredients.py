@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import holds_value, id_list
 from ordersight.operators.cleaning import clean_order_lines, lines_of_delivered
+from ordersight.operators.dealing import dealt_by
 from ordersight.operators.ingredients import (
     explode_items,
     named_items,
@@ -163,7 +164,7 @@ def ingredient_usage(lines: DataFrame, runner_orders: DataFrame, recipes: DataFr
                      toppings: DataFrame) -> DataFrame:
     """Total quantity per topping over delivered orders, merging an order's pizzas of one type."""
     known = topping_names(toppings)
-    items = pair_items(lines_of_delivered(lines, runner_orders), recipes, known)
+    items = pair_items(lines_of_delivered(lines, dealt_by(runner_orders, "order_id")), recipes, known)
     return (
         explode_items(items, ["_known"])
         .groupBy(F.try_element_at(F.col("_known"), F.col("_item.topping_id")).alias("topping_name"))

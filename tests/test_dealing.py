@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ordersight.plans import planning, summaries
+from ordersight.plans import ingredients, planning, summaries
 from tests import seed
 from tests.test_plans import plan_text
 
@@ -25,3 +25,8 @@ def test_sales_cube_copies_no_order_to_the_subtotals(t):
 
 def test_orphan_references_keep_their_partitions(t):
     assert "REPARTITION_BY_NUM" in plan_text(planning.orphan_references(t))
+
+
+def test_ingredient_usage_keeps_its_partitions(t):
+    text = plan_text(ingredients.ingredient_usage(t.get("customer_orders"), t.get("runner_orders"), t.get("pizza_recipes"), t.get("pizza_toppings")))
+    assert "REPARTITION_BY_NUM" in text

@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.operators.dealing import dealt_by
 from ordersight.plans.ratings import order_ratings
 from ordersight.session import output_dir
 from ordersight.sources.store import read_stored, replace_table
@@ -31,7 +32,7 @@ def rated_pairs(lines: DataFrame, runner_orders: DataFrame, submissions: DataFra
     An order's customer is the smallest on its lines. Orders without a courier or customer are left out.
     """
     customers = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
-    return order_ratings(submissions, runner_orders).join(customers, "order_id").where(
+    return order_ratings(submissions, dealt_by(runner_orders, "order_id")).join(customers, "order_id").where(
         "runner_id is not null and customer_id is not null").groupBy("runner_id", "customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("rating").alias("points"))
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ordersight.plans import ingredients, planning, summaries
+from ordersight.plans import fairness, ingredients, planning, summaries
 from tests import seed
 from tests.test_plans import plan_text
 
@@ -30,3 +30,8 @@ def test_orphan_references_keep_their_partitions(t):
 def test_ingredient_usage_keeps_its_partitions(t):
     text = plan_text(ingredients.ingredient_usage(t.get("customer_orders"), t.get("runner_orders"), t.get("pizza_recipes"), t.get("pizza_toppings")))
     assert "REPARTITION_BY_NUM" in text
+
+
+def test_rated_pairs_keep_their_partitions(t):
+    text = plan_text(fairness.rated_pairs(t.get("customer_orders"), t.get("runner_orders"), t.get("rating_submissions")))
+    assert "REPARTITION_BY_NUM" in text

@@ -148,10 +148,11 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     An order's lines of one pizza share one recipe copy: any exclusion removes from it
     and every extra adds a unit. NULL when nothing remains. See
     :func:`ordersight.operators.ingredients.pair_items` for how no group of lines is
-    ever gathered.
+    ever gathered. Lines are dealt out by pair before they are folded: folding them where
+    they are read would hold nearly every pair of a file's part in one task.
     """
     known = topping_names(toppings)
-    items = pair_items(lines, recipes, known).join(recipe_labels(recipes, known), "pizza_id", "left")
+    items = pair_items(dealt_by(lines, "order_id", "pizza_id"), recipes, known).join(recipe_labels(recipes, known), "pizza_id", "left")
     listed = F.when(F.col("_changed"), sorted_quantity_list(named_items(F.col("items"), F.col("_known")))).otherwise(
         F.col("_plain")
     )

@@ -32,6 +32,12 @@ def test_ingredient_usage_keeps_its_partitions(t):
     assert "REPARTITION_BY_NUM" in text
 
 
+def test_ingredient_lists_deal_lines_out_once_before_folding_them(t):
+    text = plan_text(ingredients.ingredient_lists(t.get("customer_orders"), t.get("pizza_recipes"), t.get("pizza_toppings")))
+    shuffles = [line for line in text.splitlines() if "hashpartitioning(order_id" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+
+
 def test_rated_pairs_keep_their_partitions(t):
     text = plan_text(fairness.rated_pairs(t.get("customer_orders"), t.get("runner_orders"), t.get("rating_submissions")))
     assert "REPARTITION_BY_NUM" in text

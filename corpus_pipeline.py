@@ -7,11 +7,12 @@ the next stage reads it. All stages but the last keep the columns of ``documents
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.decontaminate import benchmark_passages
-from ordersight.llm.language_id import identified_documents
+from ordersight.llm.language_id import UNDETERMINED, identify, train, with_held_out
 from ordersight.llm.packing import pack
 from ordersight.llm.shingle_join import similar_documents
 from ordersight.llm.storage import passing_tables, read_input, stored
@@ -21,17 +22,26 @@ from ordersight.llm.token_cache import vocabulary
 CACHED_WORDS = 100_000
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without letters go."""
-    return identified_documents(docs)
-
-
 def _numbered(docs: DataFrame) -> DataFrame:
     """Each row as ``document`` with a ``row`` number of its own, since ids may be missing or repeated.
 
-    The numbers are stored, so that every later read finds the same ones.
+    Rows read from files are numbered by their file and place in it, which every later read
+    finds again. Others are stored with their numbers.
     """
-    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+    document = F.struct("*").alias("document")
+    try:
+        return docs.select(document, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
+    except AnalysisException:
+        return stored(docs.select(document, F.monotonically_increasing_id().alias("row")), "rows")
+
+
+def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose language can be told; null texts and texts without letters go."""
+    rows = _numbered(docs)
+    network = train(with_held_out(docs).where("not held_out"))
+    languages = identify(rows.select(F.col("row").alias("doc_id"), "document.text", F.lit(False).alias("held_out")), network)
+    unknown = stored(languages.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("row")), "unidentified")
+    return rows.join(unknown, "row", "left_anti").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +70,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack(docs, vocabulary("word_bpe_49k.json"), cached_words=CACHED_WORDS)
+    return stored(pack(docs, vocabulary("word_bpe_49k.json"), cached_words=CACHED_WORDS), "pieces")
 
 
 STAGES = [

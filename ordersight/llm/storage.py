@@ -15,6 +15,8 @@ from ordersight.session import shared_dir
 # What a Python worker gets at once. Spark's default, 10,000 whole texts of any length, takes a good
 # share of an executor's memory: once in the worker and twice in the buffers that lead there.
 BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Shuffle files go as soon as their table is written; else they stay until the driver happens to collect its garbage.
+WRITE_SETTINGS = BATCH_LIMITS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Folders to remove at the end of the innermost ``passing_tables`` block.
 _PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
@@ -49,11 +51,11 @@ def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     A ``lasting`` table outlives the :func:`passing_tables` block that it is stored in.
     """
     spark = df.sparkSession
-    path, before = fresh_dir(spark, name), {k: spark.conf.get(k) for k in BATCH_LIMITS}
+    path, before = fresh_dir(spark, name), {k: spark.conf.get(k) for k in WRITE_SETTINGS}
     if not lasting and _PASSING.get() is not None:
         _PASSING.get().append(path)
-    for k, limit in BATCH_LIMITS.items():
-        spark.conf.set(k, limit)
+    for k, value in WRITE_SETTINGS.items():
+        spark.conf.set(k, value)
     try:
         df.write.parquet(path)
     finally:

@@ -164,3 +164,19 @@ def test_pipeline_judges_rows_without_an_id_of_their_own(spark, tmp_path):
     clean = corpus_pipeline.drop_benchmark_passages(spark, single, str(tmp_path))
     assert clean.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted([(1, b), (2, c), (2, a), (0, d)])
+
+
+def test_pipeline_stores_no_second_copy_of_documents_in_files(spark, tmp_path, monkeypatch):
+    import corpus_pipeline
+
+    text = lambda start: " ".join("".join("abcdefghij"[int(d)] for d in str((start + i) * 7919)) for i in range(60))
+    rows = [(1, text(1), "aa"), (1, text(1), "aa"), (None, text(1), "aa"), (2, "12", "aa"), (2, text(300), "aa")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, text(900))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    tables, store = [], corpus_pipeline.stored
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, *a, **k: tables.append(df.columns) or store(df, *a, **k))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    kept = [sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, str(tmp_path)).collect()) for _, stage in corpus_pipeline.STAGES[:3]]
+    every = [(i or 0, t) for i, t, _ in rows]
+    assert kept == [sorted(x for x in every if x[1] != "12"), sorted([every[0], *every[3:]]), sorted(every)]
+    assert tables and not any({"text", "document"} & set(columns) for columns in tables)

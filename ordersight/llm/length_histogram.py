@@ -21,7 +21,7 @@ from ordersight.llm.token_cache import token_cache, vocabulary
 def _lengths(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     cache = token_cache(path)
     for batch in batches:
-        lengths = [len(cache.encode(text.as_py() or "")) // 4 for text in batch["text"]]
+        lengths = [len(ids) // 4 for ids in cache.encode_all(batch["text"])]
         values, counts = np.unique(np.array(lengths, np.int64), return_counts=True)
         yield pa.record_batch({"n_tokens": values, "documents": counts})
 

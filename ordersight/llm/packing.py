@@ -91,8 +91,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: i
         return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
 
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            ids = cache.encode(text.as_py() or "") + end
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), cache.encode_all(batch["text"]), strict=True):
+            ids += end
             total = len(ids) // 4
             for start in range(0, total, capacity):
                 piece = ids[4 * start:4 * (start + capacity)]

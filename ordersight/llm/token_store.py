@@ -136,12 +136,12 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
         return pa.record_batch({"shard": [shard], "part": [part], "name": [name], "tokens": [tokens]})
 
     for batch in batches:
-        for own, doc_id, text in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        for own, doc_id, ids in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), cache.encode_all(batch["text"]), strict=True):
             if documents and (own != shard or held >= FILE_TOKENS):
                 yield finished()
                 part, held, documents = part + 1 if own == shard else 0, 0, []
             shard = own
-            documents.append((doc_id, cache.encode(text.as_py() or "") + end))
+            documents.append((doc_id, ids + end))
             held += len(documents[-1][1]) // 4
     if documents:
         yield finished()

@@ -7,6 +7,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,18 @@ def test_full_word_cache_gives_the_same_ids():
     assert len(small.words) <= 20 + 14
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_of_many_texts_are_encoded_together(name, monkeypatch):
+    cache = TokenCache(vocabulary(name))
+    letters = lambda k: "".join("abcdefghij"[int(d)] for d in str(k * 7919))
+    texts = [f"{letters(3 * k)} {letters(3 * k + 1)}.\n{letters(3 * k + 2)}" for k in range(1, 321)]
+    texts[5:8] = [None, "", "two  blanks\u2003and\n\nlines "]
+    want, sent, encode = [cache._ids([text or ""])[0] for text in texts], [], cache._ids
+    monkeypatch.setattr(cache, "_ids", lambda strings: sent.extend(strings) or encode(strings))
+    assert list(cache.encode_all(pa.array(texts))) == want
+    assert len(sent) < len(texts) / 8
+
+
 def test_token_archive_round_trip(spark, scratch_dir):
     texts = [(5000, "later text"), (2, None), (1, "a b\nc"), (3, ""), (1, "a b\nc"), (None, "no id"), (4, "long " * 20_000)]
     table, path = spark.createDataFrame(texts, "doc_id long, text string"), vocabulary("byte_bpe_50k.json")
